@@ -16,7 +16,7 @@ QUARTER_OF_MONTH = {
 }
 UNKNOWN_QUARTER = "Unknown"
 
-DMY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+DMY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def split_part(col: Column | str, index: int, sep: str = "/") -> Column:

@@ -11,10 +11,11 @@ from starmart.functions.cleaning import as_column
 AMOUNT_TYPE = T.DecimalType(18, 2)
 
 # Published amounts use a decimal comma; raw exports use a decimal point.
-COMMA_AMOUNT_PATTERN = r"^-?[0-9]+(,[0-9]{1,2})?$"
-POINT_AMOUNT_PATTERN = r"^-?[0-9]+([.][0-9]{1,2})?$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DIGITS_PATTERN = r"^[0-9]+$"
+# Patterns end in \z (end of input): Java's $ would also accept a trailing line break.
+COMMA_AMOUNT_PATTERN = r"^-?[0-9]+(,[0-9]{1,2})?\z"
+POINT_AMOUNT_PATTERN = r"^-?[0-9]+([.][0-9]{1,2})?\z"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def parse_comma_amount(col: Column | str) -> Column:
