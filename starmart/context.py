@@ -9,6 +9,7 @@ under the session's warehouse directory (the cluster's shared table storage).
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 
@@ -47,3 +48,13 @@ def job_dir(spark: SparkSession, job: str) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A folder unique to this run of ``job``; nothing else writes there."""
     return posixpath.join(job_dir(spark, job), "runs", uuid.uuid4().hex)
+
+
+def state_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A stable folder for the state of ``job`` fed from ``source``.
+
+    Incremental and streaming jobs keep targets, logs and checkpoints here;
+    each input source gets its own folder so their states never mix.
+    """
+    tag = hashlib.sha256(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return posixpath.join(job_dir(spark, job), tag)

@@ -320,8 +320,12 @@ _STAGE_SELECT = ",\n  ".join(
     f"{_sql_clean(_SQL_ALIAS[src] + '.' + c, p)} AS {c}" for c, src, p in STAGE_SOURCE_COLUMNS
 )
 
-STAGE_SQL = f"""
-SELECT *,
+def stage_sql(lines_table: str = "invoice_lines", extra_line_columns=()) -> str:
+    """Reference SQL of the stage over ``lines_table``, carrying extra line columns."""
+    extra = "".join(f", l.{c}" for c in extra_line_columns)
+    extra_out = "".join(f", {c}" for c in extra_line_columns)
+    return f"""
+SELECT * EXCLUDE ({', '.join(c for c in ("__x",) + tuple(extra_line_columns))}),
   string_split(invoice_date, '/')[3] AS invoice_year,
   string_split(invoice_date, '/')[2] AS invoice_month,
   string_split(invoice_date, '/')[1] AS invoice_day,
@@ -329,18 +333,21 @@ SELECT *,
        WHEN string_split(invoice_date, '/')[2] IN ('04','05','06') THEN '2'
        WHEN string_split(invoice_date, '/')[2] IN ('07','08','09') THEN '3'
        WHEN string_split(invoice_date, '/')[2] IN ('10','11','12') THEN '4'
-       ELSE 'Unknown' END AS quarter
+       ELSE 'Unknown' END AS quarter{extra_out}
 FROM (
 SELECT
-  {_STAGE_SELECT}
+  {_STAGE_SELECT}, NULL AS __x{extra}
 FROM accounts a
-JOIN invoice_lines l ON a.customer_key = l.customer_key
+JOIN {lines_table} l ON a.customer_key = l.customer_key
 LEFT JOIN divisions d ON a.division = d.division
 LEFT JOIN sales_regions r ON a.region_code = r.region_code
 LEFT JOIN account_addresses ad ON a.address_number = ad.address_number
 ) s
 """
 
+
+STAGE_SQL = stage_sql()
+
 FACT_SALES_SQL = f"SELECT DISTINCT {', '.join(FACT_COLUMNS)} FROM ({STAGE_SQL}) stage"
 DIM_CUSTOMER_SQL = f"SELECT DISTINCT {', '.join(DIM_CUSTOMER_COLUMNS)} FROM ({STAGE_SQL}) stage"
 DIM_LOCATION_SQL = f"SELECT DISTINCT {', '.join(DIM_LOCATION_COLUMNS)} FROM ({STAGE_SQL}) stage"
