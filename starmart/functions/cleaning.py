@@ -50,7 +50,11 @@ def fill_missing(
     NULL stays NULL unless ``fill_nulls`` is set.
     """
     c = as_column(col)
-    filled = F.when(c.isin(*tokens), F.lit(default))
+    tokens = tuple(tokens)
+    hit = c == tokens[0]
+    for t in tokens[1:]:
+        hit = hit | (c == t)
+    filled = F.when(hit, F.lit(default))
     if fill_nulls:
         filled = filled.when(c.isNull(), F.lit(default))
     return filled.otherwise(c)
@@ -58,7 +62,7 @@ def fill_missing(
 
 def decimal_comma(col: Column | str) -> Column:
     """Turn every ``.`` into ``,`` without validating the number."""
-    return F.translate(as_column(col), ".", ",")
+    return F.replace(as_column(col), F.lit("."), F.lit(","))
 
 
 def clean_value(col: Column | str, policy: Policy | str) -> Column:

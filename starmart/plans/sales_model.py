@@ -181,7 +181,9 @@ def build_stage_from(
     enriched = enrich_accounts(
         accounts, divisions, sales_regions, account_addresses, broadcast_rows
     )
-    lines = clean_invoice_lines(invoice_lines, extra_line_columns)
+    # Lines are joined raw and cleaned after the join's shuffle: the same work,
+    # spread over the shuffle's tasks whatever the number of input splits.
+    lines = invoice_lines.select(*INVOICE_LINE_COLUMNS, *extra_line_columns)
     if salt_hot_keys:
         hot = find_hot_keys(lines, JOIN_KEY)
         joined = salted_join(lines, enriched, JOIN_KEY, hot, "inner")
@@ -190,6 +192,9 @@ def build_stage_from(
         joined = lines.join(e, lines[JOIN_KEY] == e["__account_key"], "inner").drop(
             "__account_key"
         )
+    line_side = [c for c, src, _ in STAGE_SOURCE_COLUMNS
+                 if src == "invoice_lines" and c != JOIN_KEY]
+    joined = joined.withColumns({c: clean_value(c, STAGE_POLICIES[c]) for c in line_side})
     joined = joined.withColumn(JOIN_KEY, clean_value(JOIN_KEY, STAGE_POLICIES[JOIN_KEY]))
     stage = add_calendar_parts(joined)
     return stage.select(*STAGE_COLUMNS, *extra_line_columns)

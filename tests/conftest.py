@@ -37,6 +37,7 @@ def spark():
         .appName("starmart-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))

@@ -76,12 +76,13 @@ def test_sketch_estimates_within_bounds(spark, sf):
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_stratified_sample_is_reproducible_and_within_bounds(spark, sf):
     path = folder(sf)
-    a = sketches.run_stratified_fact_sample(spark, path)
-    b = sketches.run_stratified_fact_sample(spark, path).repartition(3)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    a = sketches.run_stratified_fact_sample(spark, path).collect()
+    b = sketches.run_stratified_fact_sample(spark, path).repartition(3).collect()
+    assert sorted(map(repr, a)) == sorted(map(repr, b))
+    assert len(set(a)) == len(a)
     kept = {}
-    for r in a.groupBy("region_code").count().collect():
-        kept[r[0]] = r[1]
+    for r in a:
+        kept[r.region_code] = kept.get(r.region_code, 0) + 1
     for region, n in duck(path).sql(sketches_sql.FACT_REGION_SIZES_SQL).fetchall():
         k = kept.get(region, 0)
         assert abs(k - 0.1 * n) <= 3 * math.sqrt(0.09 * n) + 1
