@@ -13,25 +13,35 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only after a count shows it has at most this many rows.
-DEFAULT_BROADCAST_ROWS = 100_000
+# A side is broadcast only when it is checked to be at most this large.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes for a scan), no job run."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap on a large
-    input.
-    """
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has no more than ``max_rows`` rows (reads at most
+    ``max_rows + 1`` rows)."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int | None) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is checked to be small.
+def small_enough(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES,
+                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """A side is small when its estimated size is within ``max_bytes`` and a
+    bounded count confirms at most ``max_rows`` rows; the count only runs
+    for sides that pass the free size estimate."""
+    return estimated_bytes(df) <= max_bytes and has_at_most(df, max_rows)
 
-    ``max_rows=None`` leaves the choice to the planner's own size estimate.
-    """
-    if max_rows is not None and has_at_most(df, max_rows):
+
+def maybe_broadcast(df: DataFrame, check: bool = True) -> DataFrame:
+    """Mark ``df`` for broadcast only when it is checked to be small;
+    otherwise the planner keeps its own choice (sort-merge beyond its
+    threshold)."""
+    if check and estimated_bytes(df) <= DEFAULT_BROADCAST_BYTES:
         return F.broadcast(df)
     return df
 
@@ -41,7 +51,7 @@ def lookup(
     table: DataFrame,
     key: str,
     keep_key: str = "right",
-    broadcast_rows: int | None = None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Left-join ``table`` on the single string column ``key``.
 
@@ -53,7 +63,7 @@ def lookup(
         raise ValueError(f"keep_key must be 'left' or 'right', not {keep_key!r}")
     probe_key = f"__probe_{key}"
     left = df.withColumnRenamed(key, probe_key)
-    right = maybe_broadcast(table, broadcast_rows)
+    right = maybe_broadcast(table, broadcast)
     joined = left.join(right, left[probe_key] == right[key], "left")
     if keep_key == "right":
         return joined.drop(probe_key)

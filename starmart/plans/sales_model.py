@@ -27,7 +27,7 @@ from starmart.functions.dates import month_to_quarter, parse_dmy, split_part
 from starmart.functions.parsing import parse_comma_amount, parse_int
 from starmart.operators.extract import extract
 from starmart.operators.joins import (
-    DEFAULT_BROADCAST_ROWS,
+    estimated_bytes,
     find_hot_keys,
     lookup,
     salted_join,
@@ -111,6 +111,9 @@ DIM_TIME_COLUMNS = (
 )
 
 JOIN_KEY = "customer_key"
+# Below this estimated size of the invoice lines no single customer can
+# overload a task, so hot-key detection (an extra sampling job) is skipped.
+SALTING_MIN_BYTES = 256 * 1024 * 1024
 
 
 def _cleaned(names, keep_raw=()) -> list:
@@ -124,20 +127,21 @@ def enrich_accounts(
     divisions: DataFrame,
     sales_regions: DataFrame,
     account_addresses: DataFrame,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Accounts with division, region and address looked up, all cleaned but
     ``customer_key``, which stays raw for the join to invoice lines.
 
-    Divisions and regions are broadcast after a row-count check; addresses
-    grow with accounts, so they are broadcast only under the same check.
+    Each lookup is broadcast only when the optimizer's size estimate (file
+    sizes) is within the broadcast limit; addresses grow with accounts, so
+    beyond that limit they are joined by sort-merge.
     """
     acc = accounts.select(*ACCOUNT_COLUMNS)
     acc = lookup(acc, divisions.select("division", "division_name"), "division",
-                 broadcast_rows=broadcast_rows)
+                 broadcast=broadcast)
     acc = lookup(acc, sales_regions.select("region_code", "region_name"), "region_code",
-                 broadcast_rows=broadcast_rows)
-    acc = lookup(acc, account_addresses, "address_number", broadcast_rows=broadcast_rows)
+                 broadcast=broadcast)
+    acc = lookup(acc, account_addresses, "address_number", broadcast=broadcast)
     account_side = [c for c, src, _ in STAGE_SOURCE_COLUMNS if src != "invoice_lines"]
     return acc.select(*_cleaned(account_side, keep_raw=(JOIN_KEY,)))
 
@@ -170,20 +174,24 @@ def build_stage_from(
     sales_regions: DataFrame,
     account_addresses: DataFrame,
     extra_line_columns: tuple[str, ...] = (),
-    salt_hot_keys: bool = True,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    salt_hot_keys: bool | None = None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """The 46-column stage (plus ``extra_line_columns`` carried from the lines).
 
     Accounts join their lines on the raw ``customer_key``; repeated keys on
-    either side multiply rows and nothing is deduplicated.
+    either side multiply rows and nothing is deduplicated.  ``salt_hot_keys``
+    forces salting on (True) or off (False); by default it is on when the
+    lines are estimated above ``SALTING_MIN_BYTES``.
     """
     enriched = enrich_accounts(
-        accounts, divisions, sales_regions, account_addresses, broadcast_rows
+        accounts, divisions, sales_regions, account_addresses, broadcast
     )
     # Lines are joined raw and cleaned after the join's shuffle: the same work,
     # spread over the shuffle's tasks whatever the number of input splits.
     lines = invoice_lines.select(*INVOICE_LINE_COLUMNS, *extra_line_columns)
+    if salt_hot_keys is None:
+        salt_hot_keys = estimated_bytes(lines) > SALTING_MIN_BYTES
     if salt_hot_keys:
         hot = find_hot_keys(lines, JOIN_KEY)
         joined = salted_join(lines, enriched, JOIN_KEY, hot, "inner")

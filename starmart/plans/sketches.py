@@ -1,8 +1,11 @@
 """Approximate answers from small mergeable summaries, and a stratified sample.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``): each
-  partition builds a sketch of a few kilobytes and sketches merge, so the
-  shuffle carries sketches, not values.
+* Distinct counts use Apache DataSketches HLL (``hll_sketch_agg``): each
+  partition builds a compact binary sketch (2^lg_k four-bit registers) and
+  sketches merge, so the shuffle carries sketches, not values.  At lg_k = 16
+  the relative standard error is about 0.4 %; at 14 about 0.8 %.  (Spark's
+  ``approx_count_distinct`` keeps each register as a separate buffer field
+  and gets slow at these precisions.)
 * Quantiles use Spark's ``percentile_approx`` (Greenwald-Khanna summaries,
   rank error about 1/accuracy).
 * Heavy hitters count lines per item with map-side partial aggregation (one
@@ -19,21 +22,30 @@ from starmart.operators.sampling import stratified_sample
 from starmart.plans.sales_model import fact_of, typed_fact_of
 
 
-def approx_distinct_invoices(fact: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_invoices(fact: DataFrame, lg_k: int = 16) -> DataFrame:
     """HLL estimate of distinct invoice numbers, NULL counting as one value."""
     return fact.agg(
         (
-            F.approx_count_distinct("invoice_number", rsd)
-            + F.max(F.col("invoice_number").isNull().cast("int"))
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("invoice_number", lg_k)),
+                       F.lit(0))
+            + F.coalesce(F.max(F.col("invoice_number").isNull().cast("int")), F.lit(0))
         ).cast("double").alias("invoice_count_estimate")
     )
 
 
-def approx_monthly_distinct_customers(typed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def monthly_customer_sketches(typed: DataFrame, lg_k: int = 14) -> DataFrame:
+    """One mergeable HLL sketch of customer keys per order year and month;
+    sketches of several months combine with ``hll_union_agg``."""
     rows = typed.where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
     return rows.groupBy(
         F.year("order_date").alias("year"), F.month("order_date").alias("month")
-    ).agg(F.approx_count_distinct("customer_key", rsd).cast("double").alias("customers_estimate"))
+    ).agg(F.hll_sketch_agg("customer_key", lg_k).alias("sketch"))
+
+
+def approx_monthly_distinct_customers(typed: DataFrame, lg_k: int = 14) -> DataFrame:
+    return monthly_customer_sketches(typed, lg_k).select(
+        "year", "month", F.hll_sketch_estimate("sketch").cast("double").alias("customers_estimate")
+    )
 
 
 def approx_sales_amount_quantiles(typed: DataFrame, accuracy: int = 10_000) -> DataFrame:

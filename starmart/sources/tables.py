@@ -59,9 +59,12 @@ SOURCES_BY_NAME = {s.name: s for s in RAW_SOURCES}
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; raw tables come back in export column order."""
-    df = spark.read.parquet(posixpath.join(folder, f"{name}.parquet"))
+    path = posixpath.join(folder, f"{name}.parquet")
     spec = SOURCES_BY_NAME.get(name)
-    return df.select(*spec.columns) if spec else df
+    if spec is None:
+        return spark.read.parquet(path)
+    # The raw schema is known (all strings), so no file footer is read to infer it.
+    return spark.read.schema(spec.schema).parquet(path)
 
 
 def read_sales_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

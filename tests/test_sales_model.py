@@ -38,7 +38,10 @@ def test_stage_schema(spark):
 
 
 def test_salting_does_not_change_the_stage(spark):
+    from starmart.operators.joins import find_hot_keys
+
     tables = m.read_sales_tables(spark, folder("odd"))
+    assert find_hot_keys(tables["invoice_lines"], "customer_key").count > 0
     salted = m.build_stage(tables, salt_hot_keys=True)
     plain = m.build_stage(tables, salt_hot_keys=False)
     assert salted.exceptAll(plain).count() == 0
