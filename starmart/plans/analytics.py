@@ -153,38 +153,50 @@ def margin_by_item_class(stage: DataFrame) -> DataFrame:
     return out.withColumn("margin_rate", _ratio(F.col("margin_total"), F.col("net_total")))
 
 
+def lower_median_by(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Per ``group``, the ceil(n/2)-th smallest ``value`` (NULL group kept).
+
+    Built from a distributed histogram (one row per group and distinct
+    value) and a running count over it; the window sorts and can spill, so a
+    group holding a large share of the rows never needs its values in memory.
+    """
+    hist = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("__n"))
+    w = Window.partitionBy(group).orderBy(value)
+    ranked = hist.withColumn(
+        "__cum", F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).withColumn("__total", F.sum("__n").over(Window.partitionBy(group)))
+    return ranked.groupBy(group).agg(
+        F.min(F.when(F.col("__cum") >= F.ceil(F.col("__total") / 2), F.col(value))).alias(name)
+    )
+
+
 def amount_outliers_by_item_class(typed: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Rows far from their class median by more than ``threshold`` MADs.
 
-    Median and MAD are the exact lower medians (the ceil(n/2)-th smallest),
-    from frequency-map aggregates; the per-class statistics are one row per
-    class and join back to the rows.
+    Median and MAD are exact lower medians (the ceil(n/2)-th smallest value);
+    the per-class statistics are one row per class and join back to the rows.
     """
     rows = typed.where(F.col("net_amount").isNotNull()).select(
         "order_number", "line_number", "invoice_number", "item_class", "net_amount"
     )
-    amount_type = T.DecimalType(18, 2)
-    medians = rows.groupBy("item_class").agg(
-        _nearest_rank("net_amount", 0.5).cast(amount_type).alias("class_median")
-    )
+    medians = lower_median_by(rows, "item_class", "net_amount", "class_median")
     with_median = rows.join(medians, rows["item_class"].eqNullSafe(medians["item_class"])).drop(
         medians["item_class"]
     )
     deviation = F.abs(F.col("net_amount") - F.col("class_median"))
-    mads = (
-        with_median.withColumn("__dev", deviation)
-        .groupBy("item_class")
-        .agg(_nearest_rank("__dev", 0.5).cast(amount_type).alias("class_mad"))
-    )
+    mads = lower_median_by(with_median.withColumn("__dev", deviation), "item_class", "__dev",
+                           "class_mad")
     scored = with_median.join(
         mads, with_median["item_class"].eqNullSafe(mads["item_class"])
     ).drop(mads["item_class"])
     outliers = scored.where(
         (F.col("class_mad") > 0) & (deviation > F.lit(threshold) * F.col("class_mad"))
     )
+    amount = T.DecimalType(18, 2)
     return outliers.select(
         "order_number", "line_number", "invoice_number", "item_class", "net_amount",
-        "class_median", "class_mad",
+        F.col("class_median").cast(amount).alias("class_median"),
+        F.col("class_mad").cast(amount).alias("class_mad"),
         ((F.col("net_amount") - F.col("class_median")).cast("double")
          / F.col("class_mad").cast("double")).alias("robust_z"),
     )
