@@ -16,6 +16,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 _FALLBACK_SUBDIR = "_starmart_checkpoints"
+# Bumped whenever the layout or meaning of kept state changes, so a newer
+# library never resumes from state an older one wrote.
+STATE_FORMAT = "v1"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -57,4 +60,4 @@ def state_dir(spark: SparkSession, job: str, source: str) -> str:
     each input source gets its own folder so their states never mix.
     """
     tag = hashlib.sha256(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return posixpath.join(job_dir(spark, job), tag)
+    return posixpath.join(job_dir(spark, job), STATE_FORMAT, tag)
