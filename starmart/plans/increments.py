@@ -36,7 +36,6 @@ from starmart.sources.landed import (
 from starmart.sources.tables import ACCOUNTS, ACCOUNT_ADDRESSES, INVOICE_LINES, SourceSpec, read_table
 from starmart.sources.versioned import (
     committed_versions,
-    current_version,
     path_exists,
     read_version,
     write_version,
