@@ -169,3 +169,22 @@ def salted_join(
     return probe_salted.join(build_salted, cond, how).drop(
         "__probe_salt", "__build_salt", build_key
     )
+
+
+@dataclass(frozen=True)
+class JoinSpec:
+    """One lookup of a denormalization: the table, its key and which copy of
+    the key survives ('right' keeps the lookup's, NULL on a miss)."""
+
+    table: DataFrame
+    key: str
+    keep_key: str = "right"
+    broadcast: bool = True
+
+
+def denormalize(base: DataFrame, specs: list[JoinSpec]) -> DataFrame:
+    """Left-join each lookup of ``specs`` to ``base`` in turn."""
+    out = base
+    for spec in specs:
+        out = lookup(out, spec.table, spec.key, keep_key=spec.keep_key, broadcast=spec.broadcast)
+    return out

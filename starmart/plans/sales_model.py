@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.cleaning import Policy, clean_value
-from starmart.functions.dates import month_to_quarter, parse_dmy, split_part
+from starmart.functions.dates import date_parts, month_to_quarter, parse_dmy
 from starmart.functions.parsing import parse_comma_amount, parse_int
 from starmart.operators.extract import extract
 from starmart.operators.joins import (
+    JoinSpec,
+    denormalize,
     estimated_bytes,
     find_hot_keys,
-    lookup,
     salted_join,
 )
 from starmart.sources.tables import (
@@ -136,12 +137,12 @@ def enrich_accounts(
     sizes) is within the broadcast limit; addresses grow with accounts, so
     beyond that limit they are joined by sort-merge.
     """
-    acc = accounts.select(*ACCOUNT_COLUMNS)
-    acc = lookup(acc, divisions.select("division", "division_name"), "division",
-                 broadcast=broadcast)
-    acc = lookup(acc, sales_regions.select("region_code", "region_name"), "region_code",
-                 broadcast=broadcast)
-    acc = lookup(acc, account_addresses, "address_number", broadcast=broadcast)
+    acc = denormalize(accounts.select(*ACCOUNT_COLUMNS), [
+        JoinSpec(divisions.select("division", "division_name"), "division", broadcast=broadcast),
+        JoinSpec(sales_regions.select("region_code", "region_name"), "region_code",
+                 broadcast=broadcast),
+        JoinSpec(account_addresses, "address_number", broadcast=broadcast),
+    ])
     account_side = [c for c, src, _ in STAGE_SOURCE_COLUMNS if src != "invoice_lines"]
     return acc.select(*_cleaned(account_side, keep_raw=(JOIN_KEY,)))
 
@@ -156,15 +157,26 @@ def clean_invoice_lines(invoice_lines: DataFrame, extra_columns: tuple[str, ...]
 def add_calendar_parts(stage: DataFrame) -> DataFrame:
     """Add invoice_year, invoice_month, invoice_day and quarter from the cleaned
     ``invoice_date``, split on '/' and never parsed."""
-    month = split_part("invoice_date", 1)
-    return stage.withColumns(
-        {
-            "invoice_year": split_part("invoice_date", 2),
-            "invoice_month": month,
-            "invoice_day": split_part("invoice_date", 0),
-            "quarter": month_to_quarter(month),
-        }
-    )
+    with_parts = date_parts(stage, "invoice_date", "invoice")
+    return with_parts.withColumn("quarter", month_to_quarter("invoice_month"))
+
+
+def join_lines_to_accounts(lines: DataFrame, accounts: DataFrame,
+                           salt_hot_keys: bool | None = None) -> DataFrame:
+    """Inner join of invoice lines to accounts on the raw ``customer_key``.
+
+    Orphan lines and accounts without lines drop out; repeated keys on either
+    side multiply rows.  The lines' key column is kept.  With salting on (by
+    default when the lines are estimated above ``SALTING_MIN_BYTES``), keys
+    holding a large share of the lines are split over several tasks.
+    """
+    if salt_hot_keys is None:
+        salt_hot_keys = estimated_bytes(lines) > SALTING_MIN_BYTES
+    if salt_hot_keys:
+        return salted_join(lines, accounts, JOIN_KEY, find_hot_keys(lines, JOIN_KEY), "inner")
+    acc = accounts.withColumnRenamed(JOIN_KEY, "__account_key")
+    return lines.join(acc, lines[JOIN_KEY] == acc["__account_key"], "inner").drop(
+        "__account_key")
 
 
 def build_stage_from(
@@ -190,16 +202,7 @@ def build_stage_from(
     # Lines are joined raw and cleaned after the join's shuffle: the same work,
     # spread over the shuffle's tasks whatever the number of input splits.
     lines = invoice_lines.select(*INVOICE_LINE_COLUMNS, *extra_line_columns)
-    if salt_hot_keys is None:
-        salt_hot_keys = estimated_bytes(lines) > SALTING_MIN_BYTES
-    if salt_hot_keys:
-        hot = find_hot_keys(lines, JOIN_KEY)
-        joined = salted_join(lines, enriched, JOIN_KEY, hot, "inner")
-    else:
-        e = enriched.withColumnRenamed(JOIN_KEY, "__account_key")
-        joined = lines.join(e, lines[JOIN_KEY] == e["__account_key"], "inner").drop(
-            "__account_key"
-        )
+    joined = join_lines_to_accounts(lines, enriched, salt_hot_keys)
     line_side = [c for c, src, _ in STAGE_SOURCE_COLUMNS
                  if src == "invoice_lines" and c != JOIN_KEY]
     joined = joined.withColumns({c: clean_value(c, STAGE_POLICIES[c]) for c in line_side})
