@@ -28,14 +28,24 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(folder, f"{LANDED_TABLE}.parquet"))
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def read_landed_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed lines as a stream source; one file is one micro-batch."""
-    return (
-        spark.readStream.schema(LANDED_SCHEMA)
-        .option("pathGlobFilter", f"{LANDED_TABLE}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
-    )
+    """The landed lines as a stream source, one file per micro-batch.
+
+    ``<folder>/landed_lines.parquet`` may be a single file or a directory
+    that keeps receiving files as deliveries land.
+    """
+    table = posixpath.join(folder, f"{LANDED_TABLE}.parquet")
+    reader = spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", 1)
+    if _is_directory(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{LANDED_TABLE}.parquet").parquet(folder)
 
 
 def data_lines(landed: DataFrame) -> DataFrame:
