@@ -137,7 +137,10 @@ HISTORY_TS = T.TimestampNTZType()
 def account_history(initial: DataFrame, lines: DataFrame) -> DataFrame:
     """Every version of each account with validity intervals.
 
-    Initial versions are the distinct account rows (valid_from NULL).  Lines
+    ``initial`` holds the versions current before ``lines``: the 12 account
+    columns and optionally ``valid_from`` (NULL when absent).  For a first
+    run they are the distinct account rows; later runs pass the current
+    versions of the stored history.  Lines
     (with landed_at, drop_id, line_no) are applied in order per key: a line
     equal to a current version of its key changes nothing; otherwise the
     current versions close at its landing time and the line opens a new one.
@@ -148,7 +151,9 @@ def account_history(initial: DataFrame, lines: DataFrame) -> DataFrame:
     (bounded by the deliveries that touch the key), never over the table.
     """
     cols = list(ACCOUNTS.columns)
-    base = initial.select(*cols).distinct()
+    valid_from = (F.col("valid_from").cast(HISTORY_TS) if "valid_from" in initial.columns
+                  else F.lit(None).cast(HISTORY_TS))
+    base = initial.select(*cols, valid_from.alias("valid_from"))
     row = F.struct(*cols)
     keyed = lines.where(F.col("customer_key").isNotNull())
     w = Window.partitionBy("customer_key").orderBy(*ORDER)
@@ -176,9 +181,7 @@ def account_history(initial: DataFrame, lines: DataFrame) -> DataFrame:
         F.min("landed_at").cast(HISTORY_TS).alias("__closed_at")
     )
     initial_versions = base.join(first_change, "customer_key", "left").select(
-        *cols,
-        F.lit(None).cast(HISTORY_TS).alias("valid_from"),
-        F.col("__closed_at").alias("valid_to"),
+        *cols, "valid_from", F.col("__closed_at").alias("valid_to"),
     )
     null_lines = lines.where(F.col("customer_key").isNull()).select(
         *cols, F.col("landed_at").cast(HISTORY_TS).alias("valid_from"),
@@ -191,21 +194,33 @@ def account_history(initial: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def run_customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    """History from the master and all first account deliveries, kept as a
-    committed version with its applied-delivery log; a rerun with nothing new
-    returns the stored history."""
-    root = state_dir(spark, "customer_history_scd2", folder)
+    return customer_history_scd2(spark, folder,
+                                 state_dir(spark, "customer_history_scd2", folder))
+
+
+def customer_history_scd2(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Merge the first account deliveries not yet applied into the history.
+
+    Closed versions are kept as they are; the pending lines are applied to
+    the current versions only, and the result is committed as the next
+    version of the history together with the applied-delivery log.
+    """
     table = MasterTable(spark, root)
     landed = read_landed(spark, folder)
-    firsts = first_deliveries_of(landed, "accounts")
     version, stored, applied = table.current(None)
-    pending = firsts.join(applied, "drop_id", "left_anti")
+    pending = first_deliveries_of(landed, "accounts").join(applied, "drop_id", "left_anti")
     if version and pending.limit(1).count() == 0:
         return stored
-    lines = parse_dataset(landed.join(firsts.select("drop_id"), "drop_id", "left_semi"),
+    lines = parse_dataset(landed.join(pending.select("drop_id"), "drop_id", "left_semi"),
                           ACCOUNTS, exact_fields=True)
-    history = account_history(read_table(spark, folder, "accounts"), lines)
-    return table.commit(version + 1, history, firsts.select("drop_id"))
+    if version:
+        closed = stored.where(F.col("valid_to").isNotNull())
+        current = stored.where(F.col("valid_to").isNull()).drop("valid_to", "is_current")
+        history = closed.unionByName(account_history(current, lines))
+    else:
+        history = account_history(read_table(spark, folder, "accounts").distinct(), lines)
+    return table.commit(version + 1, history,
+                        applied.unionByName(pending.select("drop_id")).distinct())
 
 
 # Fact merge and incremental stage ------------------------------------------------

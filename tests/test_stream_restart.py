@@ -107,3 +107,31 @@ def test_incremental_jobs_applied_in_two_runs(spark, index):
         shutil.copy(f, landing)
     job(spark, data, state)
     assert_same_rows(job(spark, data, state), duck(source), sql)
+
+
+def test_account_history_merged_over_two_runs(spark):
+    from starmart.plans import increments, landed_sql
+    from starmart.sources.tables import ACCOUNTS
+    from tests.test_landed import _replay_history
+
+    source = folder("odd")
+    con = duck(source)
+    cols = ", ".join(ACCOUNTS.columns)
+    want = _replay_history(
+        con.sql(f"SELECT {cols} FROM accounts").fetchall(),
+        con.sql(f"SELECT {cols}, landed_at FROM ({landed_sql.parsed_sql(ACCOUNTS, exact=True)}) p "
+                "ORDER BY landed_at, drop_id, line_no").fetchall(),
+    )
+    work = tempfile.mkdtemp(prefix="history-")
+    data = os.path.join(work, "data")
+    files = _split_landing(source, data, parts=4)
+    landing = os.path.join(data, "landed_lines.parquet")
+    os.makedirs(landing)
+    state = os.path.join(work, "state")
+    for f in files[:2]:
+        shutil.copy(f, landing)
+    increments.customer_history_scd2(spark, data, state)
+    for f in files[2:]:
+        shutil.copy(f, landing)
+    got = increments.customer_history_scd2(spark, data, state).collect()
+    assert sorted((tuple(r) for r in got), key=repr) == want
