@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.context import job_dir
+from starmart.context import state_dir
 from starmart.functions.cleaning import NOT_PROVIDED
 from starmart.functions.dates import parse_dmy
 from starmart.functions.hashing import content_key
@@ -267,6 +267,7 @@ def run_stage_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 def run_row_flow_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Counts over a stage written once, so the five stage-based counts do not
     each rebuild it."""
-    stage = materialize(stage_of(spark, folder), f"{job_dir(spark, 'row_flow_work')}/stage")
+    stage = materialize(stage_of(spark, folder),
+                        f"{state_dir(spark, 'row_flow_work', folder)}/stage")
     return row_flow_reconciliation(read_table(spark, folder, "invoice_lines"),
                                    read_table(spark, folder, "accounts"), stage)

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.context import job_dir
+from starmart.context import state_dir
 from starmart.plans import reports
 from starmart.plans.sales_model import (
     DIM_CUSTOMER_SQL,
@@ -118,7 +118,8 @@ def published_row_counts(spark: SparkSession, out_root: str) -> DataFrame:
 def run_publish_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Publish under this job's folder; one row per output with its row count."""
     outputs = publish_star_schema(
-        spark, folder, job_dir(spark, "publish_star_schema"), job_dir(spark, "publish_star_schema_work")
+        spark, folder, state_dir(spark, "publish_star_schema", folder),
+        state_dir(spark, "publish_star_schema_work", folder)
     )
     return row_counts({name: outputs[name] for name in OUTPUTS})
 
@@ -126,22 +127,22 @@ def run_publish_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 def run_restart_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Run the publish into its stable folder, whatever a stopped run left
     there, and count each output's rows from the file now written."""
-    out_root = job_dir(spark, "restart_publish")
-    publish_star_schema(spark, folder, out_root, job_dir(spark, "restart_publish_work"))
+    out_root = state_dir(spark, "restart_publish", folder)
+    publish_star_schema(spark, folder, out_root, state_dir(spark, "restart_publish_work", folder))
     return published_row_counts(spark, out_root)
 
 
 def run_build_stage(spark: SparkSession, folder: str) -> DataFrame:
     """The stage, written once as Parquet and exported as one ';' CSV file."""
-    stage = materialize(stage_of(spark, folder), posixpath.join(job_dir(spark, "build_stage_work"),
-                                                                "stage"))
-    write_csv(stage, posixpath.join(job_dir(spark, "build_stage"), "stage"))
+    stage = materialize(stage_of(spark, folder),
+                        posixpath.join(state_dir(spark, "build_stage_work", folder), "stage"))
+    write_csv(stage, posixpath.join(state_dir(spark, "build_stage", folder), "stage"))
     return stage
 
 
 def run_export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export dim_location as one CSV file and return the file's lines."""
-    target = posixpath.join(job_dir(spark, "export_csv"), "dim_location")
+    target = posixpath.join(state_dir(spark, "export_csv", folder), "dim_location")
     write_csv(dim_location(stage_of(spark, folder)), target)
     return spark.read.text(target).withColumnRenamed("value", "line")
 

@@ -89,9 +89,9 @@ def test_delimited_scan_edge_cases(spark):
 
 
 def test_restart_publish_leaves_one_file_per_output(spark):
-    from starmart.context import job_dir
+    from starmart.context import state_dir
 
-    root = job_dir(spark, "restart_publish")
+    root = state_dir(spark, "restart_publish", folder("sf0.001"))
     # A stopped earlier run: a stray part file and an uncommitted attempt.
     for name in pipeline.OUTPUTS:
         os.makedirs(os.path.join(root, name, "_temporary", "0"), exist_ok=True)
