@@ -50,6 +50,35 @@ def orphan_sales_audit(invoice_lines: DataFrame, accounts: DataFrame) -> DataFra
     )
 
 
+# Unicode white space and separators (tab, CR, no-break space, ...) at either end.
+_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+
+
+def normalized_key(col: str) -> Column:
+    """``col`` without white space of any kind at either end and without
+    leading zeros (a lone '0' stays)."""
+    trimmed = F.regexp_replace(F.col(col), _EDGE_SPACE, "")
+    return F.regexp_replace(trimmed, r"^0+([0-9])", "$1")
+
+
+def orphan_key_recovery(invoice_lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """For each raw orphan line key: its normalized form, its lines, and how
+    many distinct account keys share that normalized form.
+
+    A key with ``matching_accounts`` above 0 would be recovered by a join on
+    normalized keys (more than 1 means the normalization is ambiguous).
+    """
+    per_key = invoice_lines.groupBy("customer_key").agg(_count().alias("line_count"))
+    account_keys = accounts.select(F.col("customer_key").alias("__k")).distinct()
+    orphans = per_key.join(account_keys, per_key["customer_key"] == account_keys["__k"],
+                           "left_anti").withColumn("normalized_key", normalized_key("customer_key"))
+    normalized = account_keys.select(normalized_key("__k").alias("__n"), "__k").groupBy(
+        "__n").agg(F.countDistinct("__k").alias("matching_accounts"))
+    out = orphans.join(normalized, orphans["normalized_key"] == normalized["__n"], "left")
+    return out.select("customer_key", "normalized_key", "line_count",
+                      F.coalesce("matching_accounts", F.lit(0)).alias("matching_accounts"))
+
+
 def lookup_miss_audit(accounts: DataFrame, divisions: DataFrame, sales_regions: DataFrame,
                       account_addresses: DataFrame) -> DataFrame:
     """Account lookup values finding no lookup row; NULL never matches."""
@@ -230,6 +259,11 @@ def run_orphan_sales_audit(spark: SparkSession, folder: str) -> DataFrame:
                               read_table(spark, folder, "accounts"))
 
 
+def run_orphan_key_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    return orphan_key_recovery(read_table(spark, folder, "invoice_lines"),
+                               read_table(spark, folder, "accounts"))
+
+
 def run_lookup_miss_audit(spark: SparkSession, folder: str) -> DataFrame:
     return lookup_miss_audit(*(read_table(spark, folder, n) for n in (
         "accounts", "divisions", "sales_regions", "account_addresses")))

@@ -143,3 +143,19 @@ UNION ALL SELECT 'dim_customer_rows', CAST(count(*) AS BIGINT) FROM ({DIM_CUSTOM
 UNION ALL SELECT 'dim_location_rows', CAST(count(*) AS BIGINT) FROM ({DIM_LOCATION_SQL}) x
 UNION ALL SELECT 'dim_time_rows', CAST(count(*) AS BIGINT) FROM ({DIM_TIME_SQL}) x
 """
+
+_NORMALIZED = ("regexp_replace(regexp_replace({c}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'), "
+               "'^0+([0-9])', '\\1')")
+
+ORPHAN_KEY_RECOVERY_SQL = f"""
+WITH o AS (
+  SELECT customer_key, CAST(count(*) AS BIGINT) AS line_count FROM invoice_lines l
+  WHERE NOT EXISTS (SELECT 1 FROM accounts a WHERE a.customer_key = l.customer_key)
+  GROUP BY customer_key),
+n AS (SELECT {_NORMALIZED.format(c='customer_key')} AS nk,
+             count(DISTINCT customer_key) AS matching_accounts
+      FROM accounts GROUP BY 1)
+SELECT o.customer_key, {_NORMALIZED.format(c='o.customer_key')} AS normalized_key, o.line_count,
+  CAST(coalesce(n.matching_accounts, 0) AS BIGINT) AS matching_accounts
+FROM o LEFT JOIN n ON {_NORMALIZED.format(c='o.customer_key')} = n.nk
+"""

@@ -13,7 +13,7 @@ from tests.conftest import assert_same_rows, duck, folder
 AUDITS = [
     "orphan_sales_audit", "lookup_miss_audit", "duplicate_key_audit",
     "validate_invoice_lines", "exact_duplicate_invoice_lines", "price_consistency_check",
-    "stage_column_profile", "row_flow_reconciliation",
+    "stage_column_profile", "row_flow_reconciliation", "orphan_key_recovery",
 ]
 
 
