@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 
 from starmart.functions.dates import parse_dmy
 from starmart.functions.parsing import parse_comma_amount
+from starmart.context import checkpoint_root
+from starmart.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
 from starmart.operators.ranking import global_position, top_k_per_group
 from starmart.plans.sales_model import dim_time, stage_of, typed_fact_of
 
@@ -170,6 +172,16 @@ def lower_median_by(df: DataFrame, group: str, value: str, name: str) -> DataFra
     )
 
 
+def _per_group_side(stats: DataFrame) -> DataFrame:
+    """A one-row-per-group table, written once to the checkpoint folder and
+    broadcast when a bounded count shows it is small, so the rows of a group
+    holding much of the data are not funnelled into one join task; beyond the
+    bound the join is left to the planner (sort-merge with skew splitting)."""
+    checkpoint_root(stats.sparkSession)
+    written = stats.checkpoint(eager=True)
+    return F.broadcast(written) if has_at_most(written, DEFAULT_BROADCAST_ROWS) else written
+
+
 def amount_outliers_by_item_class(typed: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Rows far from their class median by more than ``threshold`` MADs.
 
@@ -179,13 +191,13 @@ def amount_outliers_by_item_class(typed: DataFrame, threshold: float = 5.0) -> D
     rows = typed.where(F.col("net_amount").isNotNull()).select(
         "order_number", "line_number", "invoice_number", "item_class", "net_amount"
     )
-    medians = lower_median_by(rows, "item_class", "net_amount", "class_median")
+    medians = _per_group_side(lower_median_by(rows, "item_class", "net_amount", "class_median"))
     with_median = rows.join(medians, rows["item_class"].eqNullSafe(medians["item_class"])).drop(
         medians["item_class"]
     )
     deviation = F.abs(F.col("net_amount") - F.col("class_median"))
-    mads = lower_median_by(with_median.withColumn("__dev", deviation), "item_class", "__dev",
-                           "class_mad")
+    mads = _per_group_side(lower_median_by(with_median.withColumn("__dev", deviation),
+                                           "item_class", "__dev", "class_mad"))
     scored = with_median.join(
         mads, with_median["item_class"].eqNullSafe(mads["item_class"])
     ).drop(mads["item_class"])
