@@ -30,6 +30,7 @@ from starmart.plans.sales_model import FACT_COLUMNS, STAGE_COLUMNS, build_stage_
 from starmart.sources.landed import (
     deliveries,
     first_delivery_ids,
+    lines_of,
     parse_dataset,
     read_landed,
 )
@@ -106,7 +107,7 @@ def upsert_master(spark: SparkSession, root: str, initial: DataFrame, landed: Da
     pending_ids = pending.select("drop_id")
     if pending_ids.limit(1).count() == 0:
         return rows
-    lines = parse_dataset(landed.join(pending_ids, "drop_id", "left_semi"), spec,
+    lines = parse_dataset(lines_of(landed, pending_ids), spec,
                           exact_fields=True)
     updated = upsert_by_key(rows, lines, spec, key)
     return table.commit(version + 1, updated, applied.unionByName(pending_ids).distinct())
@@ -211,7 +212,7 @@ def customer_history_scd2(spark: SparkSession, folder: str, root: str) -> DataFr
     pending = first_deliveries_of(landed, "accounts").join(applied, "drop_id", "left_anti")
     if version and pending.limit(1).count() == 0:
         return stored
-    lines = parse_dataset(landed.join(pending.select("drop_id"), "drop_id", "left_semi"),
+    lines = parse_dataset(lines_of(landed, pending),
                           ACCOUNTS, exact_fields=True)
     if version:
         closed = stored.where(F.col("valid_to").isNotNull())
@@ -278,7 +279,7 @@ def merge_fact_increment(spark: SparkSession, folder: str, root: str) -> DataFra
         merged.select("drop_id"), "drop_id", "left_anti")
     if pending.limit(1).count() > 0:
         batch = _batch_id(pending)
-        lines = parse_dataset(landed.join(pending, "drop_id", "left_semi"), INVOICE_LINES)
+        lines = parse_dataset(lines_of(landed, pending), INVOICE_LINES)
         candidates = fact_sales(stage_rows_for(lines, lookups, extra=()))
         existing = read_batches(spark, target_root, fact_schema).where(
             F.col("batch") != batch).select(*FACT_COLUMNS)
@@ -308,7 +309,7 @@ def incremental_stage_load(spark: SparkSession, folder: str, root: str) -> DataF
         processed.select("drop_id"), "drop_id", "left_anti")
     if pending.limit(1).count() > 0:
         batch = _batch_id(pending)
-        lines = parse_dataset(landed.join(pending, "drop_id", "left_semi"), INVOICE_LINES)
+        lines = parse_dataset(lines_of(landed, pending), INVOICE_LINES)
         write_batch(stage_rows_for(lines, _lookups(spark, folder)), target_root, batch)
         write_batch(pending.select("drop_id"), log_root, batch)
     return read_batches(spark, target_root, STAGE_WITH_DROP).drop("batch")

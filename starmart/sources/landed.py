@@ -14,6 +14,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
 from starmart.sources.delimited import field_values, split_fields, strip_one_cr
 from starmart.sources.tables import SOURCES_BY_NAME, SourceSpec
 
@@ -82,9 +83,22 @@ def redelivery_flags(delivered: DataFrame) -> DataFrame:
     ).drop("__first")
 
 
+def lines_of(lines: DataFrame, drop_ids: DataFrame) -> DataFrame:
+    """The lines whose ``drop_id`` is in ``drop_ids``.
+
+    The id set has one row per delivered file; it is broadcast when a
+    bounded count shows it is small, so a delivery holding a large share of
+    the lines is never gathered into one join task.
+    """
+    ids = drop_ids.select("drop_id").distinct()
+    if has_at_most(ids, DEFAULT_BROADCAST_ROWS):
+        ids = F.broadcast(ids)
+    return lines.join(ids, "drop_id", "left_semi")
+
+
 def first_delivery_lines(landed: DataFrame) -> DataFrame:
     """Lines of first deliveries only (redeliveries dropped)."""
-    return landed.join(first_delivery_ids(deliveries(landed)), "drop_id", "left_semi")
+    return lines_of(landed, first_delivery_ids(deliveries(landed)))
 
 
 def expected_fields(dataset: str) -> int:

@@ -37,6 +37,7 @@ from starmart.sources.landed import (
     data_lines,
     deliveries,
     first_delivery_ids,
+    lines_of,
     parse_dataset,
     read_landed_stream,
     redelivery_flags,
@@ -72,7 +73,7 @@ class DeliveryLog:
 
     def first_lines(self, batch: DataFrame) -> DataFrame:
         """Lines of ``batch`` that belong to a first delivery of their file."""
-        return batch.join(first_delivery_ids(self.all()), "drop_id", "left_semi")
+        return lines_of(batch, first_delivery_ids(self.all()))
 
 
 # Stage rows from invoice drops -----------------------------------------------------
