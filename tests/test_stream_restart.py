@@ -128,10 +128,13 @@ def test_account_history_merged_over_two_runs(spark):
     landing = os.path.join(data, "landed_lines.parquet")
     os.makedirs(landing)
     state = os.path.join(work, "state")
-    for f in files[:2]:
-        shutil.copy(f, landing)
-    increments.customer_history_scd2(spark, data, state)
-    for f in files[2:]:
+    # The first file holds only invoice deliveries, so the account delivery
+    # arrives in the second run and is merged into the stored history.
+    shutil.copy(files[0], landing)
+    first = increments.customer_history_scd2(spark, data, state).count()
+    assert first == con.sql(f"SELECT count(*) FROM (SELECT DISTINCT {cols} FROM accounts)"
+                            ).fetchall()[0][0]
+    for f in files[1:]:
         shutil.copy(f, landing)
     got = increments.customer_history_scd2(spark, data, state).collect()
     assert sorted((tuple(r) for r in got), key=repr) == want
