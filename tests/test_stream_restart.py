@@ -138,3 +138,68 @@ def test_account_history_merged_over_two_runs(spark):
         shutil.copy(f, landing)
     got = increments.customer_history_scd2(spark, data, state).collect()
     assert sorted((tuple(r) for r in got), key=repr) == want
+
+
+def test_account_history_with_several_deliveries(spark):
+    """Two extra account deliveries, made up for the test from the real one:
+    new phone numbers for some keys, one line re-sent unchanged, one key
+    changed back to an earlier version."""
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from starmart.plans import increments, landed_sql
+    from starmart.sources.tables import ACCOUNTS
+    from tests.test_landed import _replay_history
+
+    source = folder("odd")
+    work = tempfile.mkdtemp(prefix="history-many-")
+    data = os.path.join(work, "data")
+    os.makedirs(data)
+    for name in os.listdir(source):
+        if name.endswith(".parquet") and name != "landed_lines.parquet":
+            shutil.copy(os.path.join(source, name), data)
+    landed = pq.read_table(os.path.join(source, "landed_lines.parquet")).to_pylist()
+    accounts = sorted((r for r in landed if r["dataset"] == "accounts"),
+                      key=lambda r: r["line_no"])
+    header, body = accounts[0], [r for r in accounts[1:] if r["line"].count(",") == 11]
+    top = max(r["drop_id"] for r in landed)
+    later = max(r["landed_at"] for r in landed) + dt.timedelta(days=1)
+
+    def delivery(drop_id, when, lines):
+        rows = [dict(header, drop_id=drop_id, landed_at=when, line_no=1,
+                     file_name=f"inbound/accounts/extra_{drop_id}.txt")]
+        for i, line in enumerate(lines, start=2):
+            rows.append(dict(header, drop_id=drop_id, landed_at=when, line_no=i, line=line,
+                             file_name=f"inbound/accounts/extra_{drop_id}.txt"))
+        return rows
+
+    def with_phone(line, phone):
+        fields = line.split(",")
+        fields[8] = phone
+        return ",".join(fields)
+
+    changed = [with_phone(r["line"], f"555-{i:04d}") for i, r in enumerate(body[:6])]
+    second = delivery(top + 1, later, changed + [body[6]["line"]])
+    third = delivery(top + 2, later + dt.timedelta(days=1),
+                     [body[0]["line"], changed[1], with_phone(body[2]["line"], "555-9999")])
+    schema = pq.read_schema(os.path.join(source, "landed_lines.parquet"))
+    landing = os.path.join(data, "landed_lines.parquet")
+    os.makedirs(landing)
+    state = os.path.join(work, "state")
+    for k, rows in enumerate((landed, second, third)):
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema),
+                       os.path.join(landing, f"part-{k}.parquet"))
+        got = increments.customer_history_scd2(spark, data, state).collect()
+
+    con = duck(data)
+    con.execute("CREATE OR REPLACE VIEW landed_lines AS "
+                f"SELECT * FROM read_parquet('{landing}/*.parquet')")
+    cols = ", ".join(ACCOUNTS.columns)
+    want = _replay_history(
+        con.sql(f"SELECT {cols} FROM accounts").fetchall(),
+        con.sql(f"SELECT {cols}, landed_at FROM ({landed_sql.parsed_sql(ACCOUNTS, exact=True)}) p "
+                "ORDER BY landed_at, drop_id, line_no").fetchall(),
+    )
+    assert sorted((tuple(r) for r in got), key=repr) == want
+    assert sum(1 for r in got if r.valid_to is not None) > 0
