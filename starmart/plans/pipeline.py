@@ -26,13 +26,16 @@ from starmart.plans.sales_model import (
     FACT_SALES_SQL,
     STAGE_COLUMNS,
     STAGE_SQL,
+    build_stage,
     dim_customer,
     dim_location,
     dim_time,
     fact_sales,
     stage_of,
 )
+from starmart.sources.catalog import scan_catalog
 from starmart.sources.sinks import publish_tables, read_published_csv, write_csv
+from starmart.sources.tables import RAW_SOURCES, read_sales_tables
 
 OUTPUTS = ("stage", "fact_sales", "dim_customer", "dim_location", "dim_time")
 
@@ -77,15 +80,15 @@ def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def publish_star_schema(spark: SparkSession, folder: str, out_root: str,
+def publish_from_tables(tables: dict[str, DataFrame], out_root: str,
                         scratch: str) -> dict[str, DataFrame]:
-    """Build, publish and check the star schema from the raw tables in ``folder``.
+    """Build, publish and check the star schema from the five raw tables.
 
     Writes the five outputs under ``out_root/<output>`` and the check reports
     under ``out_root/checks/<report>``; intermediate Parquet goes to
     ``scratch``.  Returns the outputs and reports, read from written files.
     """
-    stage = materialize(stage_of(spark, folder), posixpath.join(scratch, "stage"))
+    stage = materialize(build_stage(tables), posixpath.join(scratch, "stage"))
     outputs = star_schema(stage, scratch)
     publish_tables(outputs, out_root)
     checks = check_reports(outputs["fact_sales"])
@@ -93,6 +96,20 @@ def publish_star_schema(spark: SparkSession, folder: str, out_root: str,
     return {**outputs, **checks}
 
 
+def publish_star_schema(spark: SparkSession, folder: str, out_root: str,
+                        scratch: str) -> dict[str, DataFrame]:
+    """The publish over the raw Parquet tables in ``folder``."""
+    return publish_from_tables(read_sales_tables(spark, folder), out_root, scratch)
+
+
+def publish_from_catalog(spark: SparkSession, db: str, out_root: str,
+                         scratch: str) -> dict[str, DataFrame]:
+    """The publish over the raw tables registered in catalog database ``db``
+    (see ``starmart.sources.catalog.register_raw_tables``)."""
+    tables = {spec.name: scan_catalog(spark, db, spec.name) for spec in RAW_SOURCES}
+    return publish_from_tables(tables, out_root, scratch)
+
+
 def published_row_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """Rows of each published output, read back from its CSV file."""
     from starmart.plans.sales_model import (

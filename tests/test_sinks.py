@@ -105,3 +105,26 @@ def test_restart_publish_leaves_one_file_per_output(spark):
     for name in pipeline.OUTPUTS:
         assert len(_part_files(os.path.join(root, name))) == 1
         assert not os.path.exists(os.path.join(root, name, "_temporary"))
+
+
+def test_publish_from_registered_text_tables(spark):
+    """Land the raw tables as text, register them, publish from the catalog:
+    the same outputs as publishing from the Parquet tables."""
+    from pyspark.sql import functions as F
+
+    from starmart.sources.catalog import register_raw_tables
+    from starmart.sources.landing import land_raw_datasets
+
+    work = tempfile.mkdtemp(prefix="catalog-publish-")
+    raw = os.path.join(work, "raw")
+    land_raw_datasets(spark, folder("sf0.001"), raw)
+    register_raw_tables(spark, "publish_test_raw", raw)
+    from_catalog = pipeline.publish_from_catalog(
+        spark, "publish_test_raw", os.path.join(work, "out"), os.path.join(work, "scratch"))
+    from_parquet = pipeline.publish_star_schema(
+        spark, folder("sf0.001"), os.path.join(work, "out2"), os.path.join(work, "scratch2"))
+    for name in pipeline.OUTPUTS:
+        a, b = from_catalog[name], from_parquet[name]
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    assert from_catalog["count_items"].first()[0] == from_parquet["fact_sales"].agg(
+        F.count(F.lit(1))).first()[0]
