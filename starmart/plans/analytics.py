@@ -56,6 +56,8 @@ def latest(df: DataFrame, col: str) -> dt.date | None:
 
 
 def revenue_by_sales_rep(typed: DataFrame) -> DataFrame:
+    """Every sales rep with exact net revenue, line count and position (revenue
+    descending, NULL revenue last, ties by rep in code-point order, NULL rep last)."""
     per_rep = typed.groupBy("sales_rep").agg(
         _sum("net_amount").alias("revenue"), _count().alias("line_count")
     )
@@ -71,6 +73,8 @@ def sales_rep_rank_within_region(typed: DataFrame) -> DataFrame:
 
 
 def top_items_by_revenue(typed: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` items with the highest net revenue in each order year, with
+    positions, revenue and line counts (ties by item number)."""
     rows = typed.where(
         F.col("order_date").isNotNull()
         & F.col("net_amount").isNotNull()
@@ -88,6 +92,8 @@ def top_items_by_revenue(typed: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_customers_per_region(typed: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` customers with the highest net revenue in each region (NULL a
+    region), with positions (ties by customer key)."""
     per_customer = (
         typed.where(F.col("net_amount").isNotNull())
         .groupBy("region_code", "customer_key")
@@ -104,6 +110,8 @@ def top_customers_per_region(typed: DataFrame, k: int = 5) -> DataFrame:
 
 
 def on_time_delivery_rate(typed: DataFrame) -> DataFrame:
+    """Lines delivered on or before the promised date, per region and promised
+    month, as counts and a rate."""
     rows = typed.where(F.col("promised_date").isNotNull() & F.col("actual_date").isNotNull())
     out = rows.groupBy(
         "region_code",
@@ -123,6 +131,8 @@ def _nearest_rank(col: str, q: float) -> Column:
 
 
 def delivery_delay_quantiles(typed: DataFrame) -> DataFrame:
+    """Nearest-rank 50th, 90th and 99th percentiles of order-to-delivery days
+    per region."""
     rows = typed.where(F.col("actual_date").isNotNull() & F.col("order_date").isNotNull())
     delays = rows.select("region_code", F.datediff("actual_date", "order_date").alias("delay"))
     return delays.groupBy("region_code").agg(
@@ -137,6 +147,7 @@ def delivery_delay_quantiles(typed: DataFrame) -> DataFrame:
 
 
 def discount_share_by_item_class(typed: DataFrame) -> DataFrame:
+    """Gross sales, discounts and the discount share of gross per item class."""
     out = typed.groupBy("item_class").agg(
         _count().alias("lines"),
         _sum0("gross_amount").alias("gross"),
@@ -146,6 +157,7 @@ def discount_share_by_item_class(typed: DataFrame) -> DataFrame:
 
 
 def margin_by_item_class(stage: DataFrame) -> DataFrame:
+    """Net sales, cost, margin and margin rate per item class, over stage rows."""
     out = stage.groupBy("item_class").agg(
         _count().alias("lines"),
         _sum0(parse_comma_amount("sales_amount")).alias("net_total"),
@@ -218,6 +230,7 @@ def amount_outliers_by_item_class(typed: DataFrame, threshold: float = 5.0) -> D
 
 
 def invoice_totals(typed: DataFrame) -> DataFrame:
+    """Lines, distinct orders and customers, quantity and net amount per invoice."""
     return typed.groupBy("invoice_number").agg(
         _count().alias("lines"),
         F.countDistinct("order_number").alias("orders"),
@@ -228,6 +241,7 @@ def invoice_totals(typed: DataFrame) -> DataFrame:
 
 
 def multi_invoice_orders(fact: DataFrame) -> DataFrame:
+    """Orders billed on more than one invoice, with the sorted invoice numbers."""
     per_order = fact.where(F.col("order_number").isNotNull()).groupBy("order_number").agg(
         F.array_sort(F.collect_set("invoice_number")).alias("invoice_numbers"),
         _count().alias("lines"),
@@ -240,6 +254,8 @@ def multi_invoice_orders(fact: DataFrame) -> DataFrame:
 
 
 def invoice_date_lag_profile(dim_time_rows: DataFrame) -> DataFrame:
+    """Days from order date key to invoice date over dim_time pairs, with how
+    often the pair crosses a month or a year."""
     d = parse_dmy("date_key")
     i = parse_dmy("invoice_date")
     both = d.isNotNull() & i.isNotNull()
@@ -262,6 +278,7 @@ def invoice_date_lag_profile(dim_time_rows: DataFrame) -> DataFrame:
 
 
 def sales_manager_portfolio(stage: DataFrame) -> DataFrame:
+    """Customers, regions, lines and net sales per regional sales manager."""
     return stage.groupBy("regional_sales_mgr").agg(
         F.countDistinct("customer_key").alias("customers"),
         F.countDistinct("region_code").alias("regions"),
@@ -271,6 +288,7 @@ def sales_manager_portfolio(stage: DataFrame) -> DataFrame:
 
 
 def sales_rep_customer_reach(fact: DataFrame) -> DataFrame:
+    """Distinct customers, regions and orders, and lines, per sales rep."""
     return fact.groupBy("sales_rep").agg(
         F.countDistinct("customer_key").alias("customers"),
         F.countDistinct("region_code").alias("regions"),
@@ -280,6 +298,8 @@ def sales_rep_customer_reach(fact: DataFrame) -> DataFrame:
 
 
 def city_revenue(stage: DataFrame) -> DataFrame:
+    """Net sales per country, state and city, with the city's share of its
+    country's net sales."""
     per_city = stage.groupBy("country", "state", "city").agg(
         _count().alias("lines"), _sum0(parse_comma_amount("sales_amount")).alias("revenue")
     )
@@ -291,6 +311,8 @@ def city_revenue(stage: DataFrame) -> DataFrame:
 
 
 def monthly_revenue(typed: DataFrame) -> DataFrame:
+    """Net revenue, lines, distinct invoices and customers per order month (NULL
+    order dates form one row)."""
     return typed.groupBy(
         F.year("order_date").alias("year"), F.month("order_date").alias("month")
     ).agg(
@@ -302,6 +324,8 @@ def monthly_revenue(typed: DataFrame) -> DataFrame:
 
 
 def revenue_rollup_region_quarter(typed: DataFrame) -> DataFrame:
+    """Net revenue per region, year and quarter, rolled up to region-year,
+    region and a grand total (levels 0 to 3)."""
     out = typed.rollup(
         "region_code",
         F.year("order_date").alias("year"),
@@ -318,6 +342,8 @@ def revenue_rollup_region_quarter(typed: DataFrame) -> DataFrame:
 
 
 def revenue_cube_division_region_year(stage: DataFrame) -> DataFrame:
+    """Net revenue and lines for every subset of division, region code and
+    invoice year over stage rows, with the grouping id."""
     out = stage.cube("division", "region_code", "invoice_year").agg(
         F.grouping_id().cast("int").alias("grouping_id"),
         _sum(parse_comma_amount("sales_amount")).alias("revenue"),
@@ -327,6 +353,7 @@ def revenue_cube_division_region_year(stage: DataFrame) -> DataFrame:
 
 
 def region_quarter_pivot(typed: DataFrame) -> DataFrame:
+    """Quarterly net revenue per region and order year, one column per quarter."""
     rows = typed.where(F.col("order_date").isNotNull()).select(
         "region_code",
         F.year("order_date").alias("year"),
@@ -342,6 +369,8 @@ def region_quarter_pivot(typed: DataFrame) -> DataFrame:
 
 
 def yoy_revenue_growth_by_region(typed: DataFrame) -> DataFrame:
+    """Net revenue per region and order year with the previous year's revenue
+    and the growth between them."""
     yearly = typed.where(F.col("order_date").isNotNull()).groupBy(
         "region_code", F.year("order_date").alias("year")
     ).agg(_sum("net_amount").alias("revenue"))
@@ -364,6 +393,7 @@ def yoy_revenue_growth_by_region(typed: DataFrame) -> DataFrame:
 
 
 def running_revenue_by_customer(typed: DataFrame) -> DataFrame:
+    """Each customer's net revenue per order day and its running total."""
     daily = typed.where(F.col("order_date").isNotNull()).groupBy("customer_key", "order_date").agg(
         _sum0(F.coalesce("net_amount", _zero())).alias("day_revenue")
     )
@@ -374,6 +404,8 @@ def running_revenue_by_customer(typed: DataFrame) -> DataFrame:
 
 
 def moving_average_daily_revenue(typed: DataFrame) -> DataFrame:
+    """Net revenue for every day between the first and last order date, with
+    the mean over that day and up to six days before it."""
     rows = typed.where(F.col("order_date").isNotNull())
     daily = rows.groupBy(F.col("order_date").alias("day")).agg(
         _sum0(F.coalesce("net_amount", _zero())).alias("revenue")
@@ -397,6 +429,8 @@ def moving_average_daily_revenue(typed: DataFrame) -> DataFrame:
 
 
 def customer_rfm(typed: DataFrame) -> DataFrame:
+    """Recency (days before the latest order date), frequency (distinct
+    orders) and monetary value (net revenue) per customer."""
     as_of = latest(typed, "order_date")
     per_customer = typed.groupBy("customer_key").agg(
         F.max("order_date").alias("last_order_date"),
@@ -411,6 +445,8 @@ def customer_rfm(typed: DataFrame) -> DataFrame:
 
 
 def dormant_customers(typed: DataFrame, days: int = 180) -> DataFrame:
+    """Customers whose last order is more than ``days`` days before the latest
+    order date in the data."""
     rows = typed.where(F.col("order_date").isNotNull())
     as_of = latest(rows, "order_date")
     last = rows.groupBy("customer_key").agg(F.max("order_date").alias("last_order_date"))
@@ -427,6 +463,7 @@ def _customer_months(typed: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_customers(typed: DataFrame) -> DataFrame:
+    """Active customers per order month, split into first-time and returning."""
     active = _customer_months(typed)
     first = active.groupBy("customer_key").agg(F.min("month").alias("first_month"))
     tagged = active.join(first, "customer_key")
@@ -441,6 +478,8 @@ def new_vs_returning_customers(typed: DataFrame) -> DataFrame:
 
 
 def cohort_retention(typed: DataFrame) -> DataFrame:
+    """For each cohort of first order month, the share of its customers active
+    in each later month up to the last month in the data."""
     active = _customer_months(typed)
     last_month = latest(active, "month")
     spark = typed.sparkSession
@@ -532,4 +571,5 @@ run_cohort_retention = _typed_job(cohort_retention)
 
 
 def run_invoice_date_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The lag profile over the dim_time rows of the stage built from ``folder``."""
     return invoice_date_lag_profile(dim_time(stage_of(spark, folder)))
