@@ -34,7 +34,13 @@ from starmart.sources.landed import (
     parse_dataset,
     read_landed,
 )
-from starmart.sources.tables import ACCOUNTS, ACCOUNT_ADDRESSES, INVOICE_LINES, SourceSpec, read_table
+from starmart.sources.tables import (
+    ACCOUNT_ADDRESSES,
+    ACCOUNTS,
+    INVOICE_LINES,
+    SourceSpec,
+    read_table,
+)
 from starmart.sources.versioned import (
     committed_versions,
     path_exists,
@@ -256,6 +262,7 @@ def write_batch(df: DataFrame, root: str, batch: int) -> None:
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All batches of a batch-partitioned dataset (empty when none was written)."""
     full = schema + ", batch bigint"
     if not path_exists(spark, root):
         return spark.createDataFrame([], full)

@@ -30,6 +30,7 @@ def baskets(fact: DataFrame) -> DataFrame:
 
 
 def min_count_for(n_baskets: int, share: float = 0.001, floor: int = 3) -> int:
+    """Support threshold: ``floor`` baskets or ``share`` of all baskets, whichever is more."""
     return max(floor, math.ceil(share * n_baskets))
 
 
@@ -50,6 +51,7 @@ def frequent_itemsets_of(basket_rows: DataFrame, min_count: int, n_baskets: int)
 
 
 def frequent_itemsets(fact: DataFrame, share: float = 0.001, floor: int = 3) -> DataFrame:
+    """All itemsets of the invoice baskets that reach the support threshold."""
     b = baskets(fact)
     n = b.count()
     return frequent_itemsets_of(b, min_count_for(n, share, floor), n)

@@ -280,14 +280,17 @@ def typed_fact(fact: DataFrame) -> DataFrame:
 
 
 def stage_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The stage built from the raw tables in ``folder``."""
     return build_stage(read_sales_tables(spark, folder))
 
 
 def fact_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table built from the raw tables in ``folder``."""
     return fact_sales(stage_of(spark, folder))
 
 
 def typed_fact_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed fact built from the raw tables in ``folder``."""
     return typed_fact(fact_of(spark, folder))
 
 

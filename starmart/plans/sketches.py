@@ -43,12 +43,15 @@ def monthly_customer_sketches(typed: DataFrame, lg_k: int = 14) -> DataFrame:
 
 
 def approx_monthly_distinct_customers(typed: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HLL estimates of distinct customers per order year and month."""
     return monthly_customer_sketches(typed, lg_k).select(
         "year", "month", F.hll_sketch_estimate("sketch").cast("double").alias("customers_estimate")
     )
 
 
 def approx_sales_amount_quantiles(typed: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of net line amounts, one row
+    per quantile, with rank error about 1 / ``accuracy``."""
     qs = [0.5, 0.9, 0.99]
     values = typed.where(F.col("net_amount").isNotNull()).agg(
         F.percentile_approx(F.col("net_amount").cast("double"), qs, accuracy).alias("v")

@@ -80,6 +80,8 @@ class DeliveryLog:
 
 
 def stream_stage_from_drops(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Stage rows (with drop_id) of every first invoice delivery, as the
+    deliveries stream in; returns the sink after all available input."""
     lookups = {n: read_table(spark, folder, n) for n in (
         "accounts", "divisions", "sales_regions", "account_addresses")}
     log = DeliveryLog(spark, root)
@@ -106,6 +108,8 @@ VOLUME_SCHEMA = "drop_id bigint, data_lines bigint, chars bigint"
 
 
 def stream_daily_landing_volume(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Deliveries, redeliveries, data lines and characters per dataset and
+    landing day, from the stream; returns the final table."""
     log = DeliveryLog(spark, root)
     sink = posixpath.join(root, "volume")
 
@@ -156,6 +160,8 @@ def late_lines(landed: DataFrame, days: int = 30) -> DataFrame:
 
 
 def stream_late_line_monitor(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Invoice lines landing more than thirty days after their order date,
+    written by the exactly-once file sink; returns the sink."""
     sink = posixpath.join(root, "late_lines")
     query = (
         late_lines(read_landed_stream(spark, folder))
@@ -185,6 +191,8 @@ PASSED_SCHEMA = ("line_key string, dataset string, content string, drop_id bigin
 
 
 def stream_dedupe_lines(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Each distinct (dataset, content) data line passed on once, at its first
+    arrival, with its total number of copies; returns the final table."""
     passed_root = posixpath.join(root, "passed")
     counts_root = posixpath.join(root, "occurrences")
 
@@ -229,6 +237,8 @@ def rep_partials(lines: DataFrame) -> DataFrame:
 
 
 def stream_sales_rep_counts(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Running lines and net amount per sales rep over first invoice
+    deliveries; returns the totals after all available input."""
     log = DeliveryLog(spark, root)
     sink = posixpath.join(root, "partials")
 

@@ -30,9 +30,10 @@ def _brute_force_itemsets(path):
 def test_itemsets_and_pairs_match_brute_force(spark, sf):
     path = folder(sf)
     want = _brute_force_itemsets(path)
-    got = {tuple(r["items"]): r["support"] for r in mining.run_frequent_itemsets(spark, path).collect()}
+    found = mining.run_frequent_itemsets(spark, path).collect()
+    got = {tuple(r["items"]): r["support"] for r in found}
     assert got == want
-    assert all(r["size"] == len(r["items"]) for r in mining.run_frequent_itemsets(spark, path).collect())
+    assert all(r["size"] == len(r["items"]) for r in found)
     pairs = {(r.item_a, r.item_b): r for r in mining.run_market_basket_pairs(spark, path).collect()}
     want_pairs = {s: c for s, c in want.items() if len(s) == 2}
     assert set(pairs) == set(want_pairs)
