@@ -44,6 +44,9 @@ def test_salting_does_not_change_the_stage(spark):
     assert find_hot_keys(tables["invoice_lines"], "customer_key").count > 0
     salted = m.build_stage(tables, salt_hot_keys=True)
     plain = m.build_stage(tables, salt_hot_keys=False)
+    salted_plan = salted._jdf.queryExecution().executedPlan().toString()
+    # Hot keys' account rows are copied once per salt (a Generate over a sequence).
+    assert "Generate" in salted_plan and "sequence" in salted_plan
     assert salted.exceptAll(plain).count() == 0
     assert plain.exceptAll(salted).count() == 0
 
