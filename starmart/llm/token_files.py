@@ -38,11 +38,17 @@ def piece_tokenizer(definition: str):
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
 
+    vocabulary = tokenizer.get_vocab()
+    widths = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a character stands for a byte
+    widths[list(vocabulary.values())] = list(map(len, vocabulary))
+
     def encode(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        found = tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
-        ids = [x.ids for x in found]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for x in ids for i in x), np.uint32, sizes.sum()), sizes
+        # One sequence of ready pieces; where the bytes of each end shows which ids are its own.
+        words = [p.decode() for p in pieces]
+        found = tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found[0].ids, np.uint32)
+        ends = np.searchsorted(np.cumsum(widths[ids]), np.cumsum(list(map(len, pieces))), side="right")
+        return ids, np.diff(ends, prepend=0)
 
     return encode
 
