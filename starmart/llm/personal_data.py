@@ -105,26 +105,28 @@ def disclosing_terms(documents: DataFrame, mentions: DataFrame, text_column: str
     overall = documents.select(F.explode(words).alias("term")).groupBy("term").agg(
         F.count("*").alias("n_term")
     )
-    total = documents.agg(F.count("*").alias("n_all"))  # one row
-    information = F.log2(F.col("n_all") / F.col("n_value"))
-    shared = F.log2(F.col("n_both") * F.col("n_all") / (F.col("n_term") * F.col("n_value")))
+    total = float(documents.count())
+    information = F.log2(total / F.col("n_value"))
+    shared = F.log2(F.col("n_both") * total / (F.col("n_term") * F.col("n_value")))
     return (
-        together.join(overall, "term").join(F.broadcast(total))
+        together.join(overall, "term")
         .select("value", "term", F.when(information > 0, shared / information).alias("disclosure"))
         .where(F.col("disclosure") >= DISCLOSURE)
     )
 
 
-def find_personal_data(documents: DataFrame, text_column: str = "text") -> DataFrame:
-    """The documents with ``spans`` of personal data and of terms that disclose it.
+def find_personal_data(
+    documents: DataFrame, text_column: str = "text", spans_column: str = "spans"
+) -> DataFrame:
+    """The documents with spans of personal data and of terms that disclose it.
 
-    Kinds are email, ip, card, phone and term; a null text has no spans.  Columns
-    already named ``spans`` or ``text_key`` are replaced.
+    Kinds are email, ip, card, phone and term; a null text has no spans.  A column
+    already named ``spans_column`` is replaced.
     """
     checkpoint_root(documents.sparkSession)
-    kept = S.with_text_key(documents.drop("spans", "text_key"), text_column)
+    kept = documents.drop(spans_column).withColumn("_text_key", S.text_key(text_column))
     text = F.coalesce(F.col(text_column), F.lit(""))
-    scanned = kept.select("text_key", text.alias("text")).select(
+    scanned = kept.select(F.col("_text_key").alias("text_key"), text.alias("text")).select(
         "text_key", "text", patterned_spans(F.col("text")).alias("spans")
     )
     with_data = scanned.where(F.size("spans") > 0).dropDuplicates(["text_key"]).checkpoint()
@@ -149,8 +151,11 @@ def find_personal_data(documents: DataFrame, text_column: str = "text") -> DataF
         ).otherwise(F.col("spans")).alias("spans"))
     )
     none = F.array().cast(marked.schema["spans"].dataType)
-    return kept.join(marked, "text_key", "left").drop("text_key").withColumn(
-        "spans", F.coalesce("spans", none)
+    marked = marked.select(F.col("text_key").alias("_marked_key"), F.col("spans").alias("_spans"))
+    return (
+        kept.join(marked, F.col("_text_key") == F.col("_marked_key"), "left")
+        .withColumn(spans_column, F.coalesce("_spans", none))
+        .drop("_text_key", "_marked_key", "_spans")
     )
 
 
@@ -159,9 +164,9 @@ def sanitise(documents: DataFrame, text_column: str = "text") -> DataFrame:
 
     ``a@b.example`` becomes ``<EMAIL>``; a disclosing term becomes ``<TERM>``.
     """
-    found = find_personal_data(documents, text_column)
+    found = find_personal_data(documents, text_column, "_found")
     clean = S.replaced(
-        F.col(text_column), F.col("spans"), lambda s: F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))
+        F.col(text_column), F.col("_found"), lambda s: F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))
     )
     return found.withColumn(text_column, clean).select(*documents.columns)
 

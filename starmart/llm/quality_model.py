@@ -63,12 +63,13 @@ def _levels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def estimate_share(trusted: np.ndarray, every: np.ndarray) -> float:
     """Share of positives among all examples, from both groups' counts per cell.
 
-    Where texts are most often trusted, nearly all are positive: the least ratio
-    of the two densities, over cells with a hundredth of the trusted texts.
+    Where texts are most often trusted, nearly all are positive: the ratio of the
+    two densities over the cells where it is least, up to half of the trusted texts.
     """
     density, among = trusted / trusted.sum(), every / every.sum()
-    full = density >= 0.01
-    return float(np.clip((among[full] / density[full]).min(), 0.05, 0.95))
+    order = np.argsort(np.where(density > 0, among / np.maximum(density, 1e-12), np.inf))
+    half = order[: np.searchsorted(np.cumsum(density[order]), 0.5) + 1]
+    return float(np.clip(among[half].sum() / density[half].sum(), 0.05, 0.95))
 
 
 def fit(cells: np.ndarray, trusted: np.ndarray, every: np.ndarray, share: float) -> np.ndarray:

@@ -98,8 +98,7 @@ def find_secrets(documents: DataFrame, text_column: str = "text") -> DataFrame:
     )
     others = [c for c in documents.columns if c not in (text_column, "spans", "text_key")]
     found = (
-        S.with_text_key(documents, text_column)
-        .select(*others, "text_key", strong.alias("strong"), weak.alias("weak"))
+        documents.select(*others, S.text_key(text_column).alias("text_key"), strong.alias("strong"), weak.alias("weak"))
         .checkpoint()
     )
     # A weak match of what a strong pattern has found says nothing new.

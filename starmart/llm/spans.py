@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FOUND = "struct<at: int, spans: array<struct<start: int, end: int, value: string>>>"
@@ -93,8 +93,6 @@ def replaced(text: Column, spans: Column, label: Callable[[Column], Column]) ->
     )
 
 
-def with_text_key(documents: DataFrame, text_column: str) -> DataFrame:
-    """The documents with text_key, a 128-bit key of their texts, null counting as empty."""
-    return documents.withColumn(
-        "text_key", F.unhex(F.md5(F.coalesce(F.col(text_column), F.lit(""))))
-    )
+def text_key(text_column: str) -> Column:
+    """128-bit key of a text, null counting as empty."""
+    return F.unhex(F.md5(F.coalesce(F.col(text_column), F.lit(""))))
