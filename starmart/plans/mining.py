@@ -37,7 +37,7 @@ def min_count_for(n_baskets: int, share: float = 0.001, floor: int = 3) -> int:
 def frequent_itemsets_of(basket_rows: DataFrame, min_count: int, n_baskets: int) -> DataFrame:
     """All itemsets in at least ``min_count`` baskets: items (sorted), size, support."""
     spark = basket_rows.sparkSession
-    if n_baskets == 0:
+    if n_baskets < min_count:
         return spark.createDataFrame([], "items array<string>, size int, support bigint")
     # FP-growth keeps itemsets with freq >= ceil(minSupport * n); half a basket
     # below the threshold makes that ceiling exactly min_count.

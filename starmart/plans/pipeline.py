@@ -161,7 +161,7 @@ def run_export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export dim_location as one CSV file and return the file's lines."""
     target = posixpath.join(state_dir(spark, "export_csv", folder), "dim_location")
     write_csv(dim_location(stage_of(spark, folder)), target)
-    return spark.read.text(target).withColumnRenamed("value", "line")
+    return spark.read.text(target, lineSep="\n").withColumnRenamed("value", "line")
 
 
 _COUNT = "CAST(count(*) AS BIGINT)"

@@ -27,6 +27,7 @@ from starmart.functions.dates import date_parts, month_to_quarter, parse_dmy
 from starmart.functions.parsing import parse_comma_amount, parse_int
 from starmart.operators.extract import extract
 from starmart.operators.joins import (
+    DEFAULT_BROADCAST_BYTES,
     JoinSpec,
     denormalize,
     estimated_bytes,
@@ -112,9 +113,6 @@ DIM_TIME_COLUMNS = (
 )
 
 JOIN_KEY = "customer_key"
-# Below this estimated size of the invoice lines no single customer can
-# overload a task, so hot-key detection (an extra sampling job) is skipped.
-SALTING_MIN_BYTES = 256 * 1024 * 1024
 
 
 def _cleaned(names, keep_raw=()) -> list:
@@ -162,19 +160,17 @@ def add_calendar_parts(stage: DataFrame) -> DataFrame:
 
 
 def join_lines_to_accounts(lines: DataFrame, accounts: DataFrame,
-                           salt_hot_keys: bool | None = None) -> DataFrame:
+                           small_accounts: bool = False) -> DataFrame:
     """Inner join of invoice lines to accounts on the raw ``customer_key``.
 
     Orphan lines and accounts without lines drop out; repeated keys on either
-    side multiply rows.  The lines' key column is kept.  With salting on (by
-    default when the lines are estimated above ``SALTING_MIN_BYTES``), keys
+    side multiply rows.  The lines' key column is kept.  Accounts known to be
+    small are broadcast, so that lines stay where they are read; otherwise keys
     holding a large share of the lines are split over several tasks.
     """
-    if salt_hot_keys is None:
-        salt_hot_keys = estimated_bytes(lines) > SALTING_MIN_BYTES
-    if salt_hot_keys:
+    if not small_accounts:
         return salted_join(lines, accounts, JOIN_KEY, find_hot_keys(lines, JOIN_KEY), "inner")
-    acc = accounts.withColumnRenamed(JOIN_KEY, "__account_key")
+    acc = F.broadcast(accounts.withColumnRenamed(JOIN_KEY, "__account_key"))
     return lines.join(acc, lines[JOIN_KEY] == acc["__account_key"], "inner").drop(
         "__account_key")
 
@@ -192,17 +188,19 @@ def build_stage_from(
     """The 46-column stage (plus ``extra_line_columns`` carried from the lines).
 
     Accounts join their lines on the raw ``customer_key``; repeated keys on
-    either side multiply rows and nothing is deduplicated.  ``salt_hot_keys``
-    forces salting on (True) or off (False); by default it is on when the
-    lines are estimated above ``SALTING_MIN_BYTES``.
+    either side multiply rows and nothing is deduplicated.  Accounts are
+    broadcast when all they are made from is small, and otherwise joined with
+    hot keys salted; ``salt_hot_keys`` forces the one (False) or the other (True).
     """
     enriched = enrich_accounts(
         accounts, divisions, sales_regions, account_addresses, broadcast
     )
-    # Lines are joined raw and cleaned after the join's shuffle: the same work,
-    # spread over the shuffle's tasks whatever the number of input splits.
+    if salt_hot_keys is None:
+        # The optimizer multiplies the sizes of joined tables, so they are summed here.
+        parts = (accounts, divisions, sales_regions, account_addresses)
+        salt_hot_keys = not broadcast or sum(map(estimated_bytes, parts)) > DEFAULT_BROADCAST_BYTES
     lines = invoice_lines.select(*INVOICE_LINE_COLUMNS, *extra_line_columns)
-    joined = join_lines_to_accounts(lines, enriched, salt_hot_keys)
+    joined = join_lines_to_accounts(lines, enriched, small_accounts=not salt_hot_keys)
     line_side = [c for c, src, _ in STAGE_SOURCE_COLUMNS
                  if src == "invoice_lines" and c != JOIN_KEY]
     joined = joined.withColumns({c: clean_value(c, STAGE_POLICIES[c]) for c in line_side})

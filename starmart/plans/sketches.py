@@ -18,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.context import checkpoint_root
 from starmart.operators.sampling import stratified_sample
-from starmart.plans.sales_model import fact_of, typed_fact_of
+from starmart.plans.sales_model import fact_of, stage_of, typed_fact, typed_fact_of
 
 
 def approx_distinct_invoices(fact: DataFrame, lg_k: int = 16) -> DataFrame:
@@ -66,6 +67,8 @@ def heavy_hitter_items(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Items with at least ``min_share`` of the counted lines (item not NULL or '0')."""
     rows = fact.where(F.col("item_number").isNotNull() & (F.col("item_number") != "0"))
     counts = rows.groupBy("item_number").agg(F.count(F.lit(1)).alias("est_lines"))
+    checkpoint_root(fact.sparkSession)
+    counts = counts.checkpoint()  # one row per item, read for the total and for the result
     total = counts.agg(F.sum("est_lines")).first()[0] or 0
     return counts.where(F.col("est_lines") >= F.lit(min_share * total))
 
@@ -76,11 +79,12 @@ def stratified_fact_sample(fact: DataFrame, fraction: float = 0.1, seed: int = 4
 
 
 def run_approx_distinct_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_distinct_invoices(fact_of(spark, folder))
+    # Repeated rows do not change a distinct count, so the stage serves as it is.
+    return approx_distinct_invoices(stage_of(spark, folder))
 
 
 def run_approx_monthly_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_monthly_distinct_customers(typed_fact_of(spark, folder))
+    return approx_monthly_distinct_customers(typed_fact(stage_of(spark, folder)))
 
 
 def run_approx_sales_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:

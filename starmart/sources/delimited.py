@@ -22,7 +22,7 @@ WHOLE_LINE_SEP = "\x01"
 
 def strip_one_cr(line: Column) -> Column:
     """The line without one trailing carriage return (CRLF text)."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column, sep: str) -> Column:
