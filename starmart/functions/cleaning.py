@@ -71,9 +71,3 @@ def clean_value(col: Column | str, policy: Policy | str) -> Column:
     if Policy(policy) is Policy.NUMERIC:
         return decimal_comma(fill_missing(trimmed, "0"))
     return fill_missing(trimmed, NOT_PROVIDED)
-
-
-def clean_columns(df: DataFrame, policies: Mapping[str, Policy | str]) -> DataFrame:
-    """Clean the named columns in place with their policies, in one projection."""
-    present = {c: p for c, p in policies.items() if c in df.columns}
-    return df.withColumns({c: clean_value(c, p) for c, p in present.items()})

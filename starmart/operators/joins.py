@@ -29,14 +29,6 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def small_enough(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES,
-                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """A side is small when its estimated size is within ``max_bytes`` and a
-    bounded count confirms at most ``max_rows`` rows; the count only runs
-    for sides that pass the free size estimate."""
-    return estimated_bytes(df) <= max_bytes and has_at_most(df, max_rows)
-
-
 def maybe_broadcast(df: DataFrame, check: bool = True) -> DataFrame:
     """Mark ``df`` for broadcast only when it is checked to be small;
     otherwise the planner keeps its own choice (sort-merge beyond its

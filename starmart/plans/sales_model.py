@@ -145,13 +145,6 @@ def enrich_accounts(
     return acc.select(*_cleaned(account_side, keep_raw=(JOIN_KEY,)))
 
 
-def clean_invoice_lines(invoice_lines: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Invoice lines with every column cleaned but ``customer_key``; any
-    ``extra_columns`` are carried through unchanged."""
-    line_side = [c for c, src, _ in STAGE_SOURCE_COLUMNS if src == "invoice_lines"]
-    return invoice_lines.select(F.col(JOIN_KEY), *_cleaned(line_side), *extra_columns)
-
-
 def add_calendar_parts(stage: DataFrame) -> DataFrame:
     """Add invoice_year, invoice_month, invoice_day and quarter from the cleaned
     ``invoice_date``, split on '/' and never parsed."""
