@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 _FALLBACK_SUBDIR = "_starmart_checkpoints"
 # Bumped whenever the layout or meaning of kept state changes, so a newer
 # library never resumes from state an older one wrote.
-STATE_FORMAT = "v1"
+STATE_FORMAT = "v2"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -59,5 +59,9 @@ def state_dir(spark: SparkSession, job: str, source: str) -> str:
     Incremental and streaming jobs keep targets, logs and checkpoints here;
     each input source gets its own folder so their states never mix.
     """
-    tag = hashlib.sha256(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return posixpath.join(job_dir(spark, job), STATE_FORMAT, tag)
+    return posixpath.join(job_dir(spark, job), STATE_FORMAT, source_tag(source))
+
+
+def source_tag(source: str) -> str:
+    """A short name for an input folder, the same in every run."""
+    return hashlib.sha256(source.rstrip("/").encode("utf-8")).hexdigest()[:16]

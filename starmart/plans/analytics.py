@@ -203,6 +203,8 @@ def amount_outliers_by_item_class(typed: DataFrame, threshold: float = 5.0) -> D
     rows = typed.where(F.col("net_amount").isNotNull()).select(
         "order_number", "line_number", "invoice_number", "item_class", "net_amount"
     )
+    checkpoint_root(typed.sparkSession)
+    rows = rows.checkpoint()  # read for the medians, the deviations and the result
     medians = _per_group_side(lower_median_by(rows, "item_class", "net_amount", "class_median"))
     with_median = rows.join(medians, rows["item_class"].eqNullSafe(medians["item_class"])).drop(
         medians["item_class"]

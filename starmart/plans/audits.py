@@ -215,8 +215,13 @@ def stage_column_profile(stage: DataFrame) -> DataFrame:
             "bigint").alias("defaults"),
         F.count("value").alias("distinct_values"),
     )
-    return profile.select("column_name", policy.alias("policy"), "rows", "nulls", "defaults",
-                          "distinct_values")
+    # An empty stage has no values, yet every column gets its row.
+    columns = stage.sparkSession.createDataFrame([(c,) for c in STAGE_COLUMNS],
+                                                 "column_name string")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+              for c in ("rows", "nulls", "defaults", "distinct_values")]
+    return columns.join(profile, "column_name", "left").select(
+        "column_name", policy.alias("policy"), *counts)
 
 
 def row_flow_reconciliation(invoice_lines: DataFrame, accounts: DataFrame,
@@ -278,8 +283,11 @@ def run_duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_validate_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
-    _, quarantined = validate_invoice_lines(read_table(spark, folder, "invoice_lines"))
-    return quarantined
+    """Write the passing lines and the failing ones as two tables; the failing ones."""
+    passing, failing = validate_invoice_lines(read_table(spark, folder, "invoice_lines"))
+    root = state_dir(spark, "validate_invoice_lines", folder)
+    materialize(passing, f"{root}/passed")
+    return materialize(failing, f"{root}/quarantine")
 
 
 def run_exact_duplicate_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.context import state_dir
+from starmart.context import checkpoint_root, state_dir
 from starmart.plans.sales_model import FACT_COLUMNS, STAGE_COLUMNS, build_stage_from, fact_sales
 from starmart.sources.landed import (
     deliveries,
@@ -250,13 +250,14 @@ def _batch_id(pending: DataFrame) -> int:
     return pending.agg(F.min("drop_id")).first()[0]
 
 
-def write_batch(df: DataFrame, root: str, batch: int) -> None:
-    """Replace partition ``batch=<batch>`` of the dataset at ``root``."""
+def write_batch(df: DataFrame, root: str, batch: int, *within: str) -> None:
+    """Replace partition ``batch=<batch>`` of the dataset at ``root``, itself
+    partitioned by the columns ``within``."""
     (
         df.withColumn("batch", F.lit(batch).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
+        .partitionBy("batch", *within)
         .parquet(root)
     )
 
@@ -269,9 +270,29 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.schema(full).parquet(root)
 
 
+def with_order_month(fact: DataFrame) -> DataFrame:
+    """Fact rows with order_month, ``yyyy-MM`` of date_key or ``other``."""
+    month = F.regexp_replace("date_key", r"^[0-9]{2}/(0[1-9]|1[0-2])/([0-9]{4})\z", "$2-$1")
+    dated = month.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z")
+    return fact.withColumn("order_month", F.when(dated, month).otherwise("other"))
+
+
+def rows_of_months(target: DataFrame, fact: DataFrame) -> DataFrame:
+    """Rows of ``target`` in the order months that ``fact`` touches; both have order_month.
+
+    Months are few (twelve a year), and naming them lets the scan skip the others.
+    """
+    months = [r[0] for r in fact.select("order_month").distinct().collect()]
+    return target.where(F.col("order_month").isin(months))
+
+
 def merge_fact_increment(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """Merge fact rows of new first invoice deliveries into the fact target."""
-    fact_schema = ", ".join(f"`{c}` string" for c in FACT_COLUMNS)
+    """Merge fact rows of new first invoice deliveries into the fact target.
+
+    The target is partitioned by order month, so a delivery is compared only
+    with the months it has rows in.
+    """
+    fact_schema = ", ".join(f"`{c}` string" for c in (*FACT_COLUMNS, "order_month"))
     target_root = posixpath.join(root, "fact")
     log_root = posixpath.join(root, "merged")
     lookups = _lookups(spark, folder)
@@ -279,7 +300,8 @@ def merge_fact_increment(spark: SparkSession, folder: str, root: str) -> DataFra
         base = fact_sales(build_stage_from(
             lookups["accounts"], read_table(spark, folder, "invoice_lines"),
             lookups["divisions"], lookups["sales_regions"], lookups["account_addresses"]))
-        write_batch(base, target_root, 0)
+        write_batch(with_order_month(base).hint("rebalance", "order_month"), target_root, 0,
+                    "order_month")
     landed = read_landed(spark, folder)
     merged = read_batches(spark, log_root, "drop_id bigint")
     pending = first_deliveries_of(landed, "invoice_lines").join(
@@ -287,10 +309,12 @@ def merge_fact_increment(spark: SparkSession, folder: str, root: str) -> DataFra
     if pending.limit(1).count() > 0:
         batch = _batch_id(pending)
         lines = parse_dataset(lines_of(landed, pending), INVOICE_LINES)
-        candidates = fact_sales(stage_rows_for(lines, lookups, extra=()))
-        existing = read_batches(spark, target_root, fact_schema).where(
-            F.col("batch") != batch).select(*FACT_COLUMNS)
-        write_batch(candidates.subtract(existing), target_root, batch)
+        checkpoint_root(spark)
+        candidates = with_order_month(
+            fact_sales(stage_rows_for(lines, lookups, extra=()))).checkpoint()
+        target = read_batches(spark, target_root, fact_schema).where(F.col("batch") != batch)
+        existing = rows_of_months(target, candidates).select(*candidates.columns)
+        write_batch(candidates.subtract(existing), target_root, batch, "order_month")
         write_batch(pending.select("drop_id"), log_root, batch)
     return read_batches(spark, target_root, fact_schema).select(*FACT_COLUMNS)
 

@@ -16,17 +16,17 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.context import checkpoint_root
 from starmart.plans.sales_model import fact_of
 
 
-def baskets(fact: DataFrame) -> DataFrame:
-    """One row per non-NULL invoice with its distinct items (column ``items``)."""
-    rows = fact.where(
+def basket_items(fact: DataFrame) -> DataFrame:
+    """Each item of each non-NULL invoice once."""
+    return fact.where(
         F.col("invoice_number").isNotNull()
         & F.col("item_number").isNotNull()
         & (F.col("item_number") != "0")
-    )
-    return rows.groupBy("invoice_number").agg(F.collect_set("item_number").alias("items"))
+    ).select("invoice_number", "item_number").distinct()
 
 
 def min_count_for(n_baskets: int, share: float = 0.001, floor: int = 3) -> int:
@@ -51,15 +51,27 @@ def frequent_itemsets_of(basket_rows: DataFrame, min_count: int, n_baskets: int)
 
 
 def frequent_itemsets(fact: DataFrame, share: float = 0.001, floor: int = 3) -> DataFrame:
-    """All itemsets of the invoice baskets that reach the support threshold."""
-    b = baskets(fact)
-    n = b.count()
-    return frequent_itemsets_of(b, min_count_for(n, share, floor), n)
+    """All itemsets of the invoice baskets that reach the support threshold.
+
+    An item below the threshold is in no such set, so it is left out before the
+    baskets are gathered.
+    """
+    checkpoint_root(fact.sparkSession)
+    items = basket_items(fact).checkpoint()
+    n = items.select("invoice_number").distinct().count()
+    min_count = min_count_for(n, share, floor)
+    frequent = items.groupBy("item_number").count().where(F.col("count") >= min_count)
+    baskets = (
+        items.join(frequent, "item_number", "left_semi")
+        .groupBy("invoice_number").agg(F.collect_set("item_number").alias("items"))
+        .checkpoint()
+    )
+    return frequent_itemsets_of(baskets, min_count, baskets.count())
 
 
 def market_basket_pairs(fact: DataFrame, share: float = 0.001, floor: int = 3) -> DataFrame:
     """Item pairs a < b found together in enough baskets, with confidences."""
-    sets = frequent_itemsets(fact, share, floor)
+    sets = frequent_itemsets(fact, share, floor).where(F.col("size") <= 2).checkpoint()
     singles = sets.where(F.col("size") == 1).select(
         F.col("items")[0].alias("item"), F.col("support").alias("baskets")
     )

@@ -33,7 +33,8 @@ from starmart.plans.sales_model import (
     fact_sales,
     stage_of,
 )
-from starmart.sources.catalog import scan_catalog
+from starmart.sources.catalog import raw_database, register_raw_tables, scan_catalog
+from starmart.sources.landing import land_raw_datasets, raw_root_of
 from starmart.sources.sinks import publish_tables, read_published_csv, write_csv
 from starmart.sources.tables import RAW_SOURCES, read_sales_tables
 
@@ -149,12 +150,45 @@ def run_restart_publish(spark: SparkSession, folder: str) -> DataFrame:
     return published_row_counts(spark, out_root)
 
 
+def publish_table(table: DataFrame, folder: str, name: str) -> DataFrame:
+    """``table``, computed once into Parquet and exported from there as one ';'
+    CSV file under the state folder of job ``name``."""
+    spark = table.sparkSession
+    written = materialize(table, posixpath.join(state_dir(spark, f"{name}_work", folder), name))
+    write_csv(written, posixpath.join(state_dir(spark, name, folder), name))
+    return written
+
+
 def run_build_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """The stage, written once as Parquet and exported as one ';' CSV file."""
-    stage = materialize(stage_of(spark, folder),
-                        posixpath.join(state_dir(spark, "build_stage_work", folder), "stage"))
-    write_csv(stage, posixpath.join(state_dir(spark, "build_stage", folder), "stage"))
-    return stage
+    return publish_table(stage_of(spark, folder), folder, "build_stage")
+
+
+def run_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return publish_table(fact_sales(stage_of(spark, folder)), folder, "fact_sales")
+
+
+def run_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return publish_table(dim_customer(stage_of(spark, folder)), folder, "dim_customer")
+
+
+def run_dim_location(spark: SparkSession, folder: str) -> DataFrame:
+    return publish_table(dim_location(stage_of(spark, folder)), folder, "dim_location")
+
+
+def run_dim_time(spark: SparkSession, folder: str) -> DataFrame:
+    return publish_table(dim_time(stage_of(spark, folder)), folder, "dim_time")
+
+
+def run_publish_from_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the raw tables as text, register them, and publish from the catalog;
+    one row per output with its row count."""
+    raw_root = raw_root_of(spark, folder)
+    land_raw_datasets(spark, folder, raw_root)
+    db = raw_database(folder)
+    register_raw_tables(spark, db, raw_root)
+    outputs = publish_from_catalog(spark, db, state_dir(spark, "publish_from_catalog", folder),
+                                   state_dir(spark, "publish_from_catalog_work", folder))
+    return row_counts({name: outputs[name] for name in OUTPUTS})
 
 
 def run_export_csv(spark: SparkSession, folder: str) -> DataFrame:

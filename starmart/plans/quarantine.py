@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.sources.landed import data_lines, read_landed
-from starmart.sources.tables import RAW_SOURCES
+from starmart.context import state_dir
+from starmart.plans.pipeline import materialize
+from starmart.sources.landed import data_lines, parse_dataset, read_landed
+from starmart.sources.tables import RAW_SOURCES, SOURCES_BY_NAME
 
 LANDED_DATASETS = ("invoice_lines", "accounts", "account_addresses")
 
@@ -39,8 +41,13 @@ def split_malformed(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def run_quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    _, quarantined = split_malformed(read_landed(spark, folder))
-    return quarantined
+    """Write the good lines of each dataset parsed into its columns, and the
+    malformed lines as a quarantine table; the malformed lines."""
+    good, malformed = split_malformed(read_landed(spark, folder))
+    root = state_dir(spark, "quarantine_malformed_lines", folder)
+    for name in LANDED_DATASETS:
+        materialize(parse_dataset(good, SOURCES_BY_NAME[name]), f"{root}/parsed/{name}")
+    return materialize(malformed, f"{root}/quarantine")
 
 
 QUARANTINE_MALFORMED_LINES_SQL = """

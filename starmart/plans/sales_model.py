@@ -285,23 +285,6 @@ def typed_fact_of(spark: SparkSession, folder: str) -> DataFrame:
     return typed_fact(fact_of(spark, folder))
 
 
-def run_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact table from the raw tables in ``folder``."""
-    return fact_of(spark, folder)
-
-
-def run_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_customer(stage_of(spark, folder))
-
-
-def run_dim_location(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_location(stage_of(spark, folder))
-
-
-def run_dim_time(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_time(stage_of(spark, folder))
-
-
 def run_typed_fact_view(spark: SparkSession, folder: str) -> DataFrame:
     return typed_fact_of(spark, folder)
 

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
 from starmart.sources.delimited import field_values, split_fields, strip_one_cr
-from starmart.sources.tables import SOURCES_BY_NAME, SourceSpec
+from starmart.sources.tables import SourceSpec
 
 LANDED_SCHEMA = (
     "drop_id bigint, dataset string, file_name string, landed_at timestamp_ntz, "
@@ -36,14 +36,18 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def read_landed_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed lines as a stream source, one file per micro-batch.
+def read_landed_stream(spark: SparkSession, folder: str,
+                       files_per_batch: int | None = None) -> DataFrame:
+    """The landed lines as a stream source.
 
     ``<folder>/landed_lines.parquet`` may be a single file or a directory
-    that keeps receiving files as deliveries land.
+    that keeps receiving files as deliveries land.  A micro-batch takes all
+    waiting files unless ``files_per_batch`` limits it.
     """
     table = posixpath.join(folder, f"{LANDED_TABLE}.parquet")
-    reader = spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(LANDED_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if _is_directory(spark, table):
         return reader.parquet(table)
     return reader.option("pathGlobFilter", f"{LANDED_TABLE}.parquet").parquet(folder)
@@ -96,19 +100,6 @@ def lines_of(lines: DataFrame, drop_ids: DataFrame) -> DataFrame:
     return lines.join(ids, "drop_id", "left_semi")
 
 
-def first_delivery_lines(landed: DataFrame) -> DataFrame:
-    """Lines of first deliveries only (redeliveries dropped)."""
-    return lines_of(landed, first_delivery_ids(deliveries(landed)))
-
-
-def expected_fields(dataset: str) -> int:
-    return len(SOURCES_BY_NAME[dataset].columns)
-
-
-def separator_of(dataset_col: Column) -> Column:
-    return F.when(dataset_col == "invoice_lines", ";").otherwise(",")
-
-
 def parse_dataset(lines: DataFrame, spec: SourceSpec, exact_fields: bool = False,
                   keep=("drop_id", "line_no", "landed_at", "file_name")) -> DataFrame:
     """Data lines of ``spec``'s dataset parsed into its positional columns.

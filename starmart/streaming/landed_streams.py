@@ -10,8 +10,12 @@ that is replayed after a failure (Structured Streaming replays the last
 uncommitted batch with the same id) replaces its own partition, so the sink
 neither loses nor repeats a delivery.  The deliveries seen so far are
 recorded the same way, which is how redeliveries of an earlier file are
-recognised in later batches.  The stateless late-line monitor uses the
-built-in exactly-once Parquet file sink.
+recognised in later batches.
+
+Files can be read in another order than they landed.  A redelivery read before
+the first delivery of its file is therefore written like any other, with its
+``drop_id``, and left out when the sink is read after the first one came in.
+The stateless late-line monitor uses the built-in exactly-once Parquet file sink.
 
 Each ``run_*`` job processes everything available (``availableNow``) and
 returns the sink's final contents.
@@ -33,6 +37,7 @@ from starmart.plans.increments import (
     stage_rows_for,
     write_batch,
 )
+from starmart.plans.sales_model import STAGE_COLUMNS
 from starmart.sources.landed import (
     data_lines,
     deliveries,
@@ -71,9 +76,9 @@ class DeliveryLog:
     def all(self) -> DataFrame:
         return read_batches(self.spark, self.root, DELIVERY_SCHEMA).drop("batch")
 
-    def first_lines(self, batch: DataFrame) -> DataFrame:
-        """Lines of ``batch`` that belong to a first delivery of their file."""
-        return lines_of(batch, first_delivery_ids(self.all()))
+    def first_only(self, rows: DataFrame) -> DataFrame:
+        """Rows (with drop_id) of deliveries that are the first of their file so far."""
+        return lines_of(rows, first_delivery_ids(self.all()))
 
 
 # Stage rows from invoice drops -----------------------------------------------------
@@ -89,11 +94,12 @@ def stream_stage_from_drops(spark: SparkSession, folder: str, root: str) -> Data
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.record(batch, batch_id)
-        lines = parse_dataset(log.first_lines(batch), INVOICE_LINES)
+        lines = parse_dataset(log.first_only(batch), INVOICE_LINES)
         write_batch(stage_rows_for(lines, lookups), sink, batch_id)
 
     run_available(read_landed_stream(spark, folder), handle, posixpath.join(root, "checkpoint"))
-    return read_batches(spark, sink, STAGE_WITH_DROP).drop("batch")
+    return log.first_only(read_batches(spark, sink, STAGE_WITH_DROP).drop("batch")).select(
+        *STAGE_COLUMNS, "drop_id")
 
 
 def run_stream_stage_from_drops(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,43 +188,31 @@ def run_stream_late_line_monitor(spark: SparkSession, folder: str) -> DataFrame:
 # Distinct data lines ---------------------------------------------------------------
 
 
-def _line_key():
-    return F.sha2(F.concat_ws("\u0000", "dataset", "content"), 256)
-
-
-PASSED_SCHEMA = ("line_key string, dataset string, content string, drop_id bigint, "
-                 "line_no bigint, landed_at timestamp_ntz")
+ARRIVALS_SCHEMA = ("dataset string, content string, first struct<landed_at: timestamp_ntz, "
+                   "drop_id: bigint, line_no: bigint>, occurrences bigint")
 
 
 def stream_dedupe_lines(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """Each distinct (dataset, content) data line passed on once, at its first
-    arrival, with its total number of copies; returns the final table."""
-    passed_root = posixpath.join(root, "passed")
-    counts_root = posixpath.join(root, "occurrences")
+    """Each distinct (dataset, content) data line once, as of its first arrival,
+    with its total number of copies; returns the final table.
+
+    A batch adds one row per distinct line it holds and reads nothing written
+    before; the earliest arrival over all batches is chosen on reading.
+    """
+    sink = posixpath.join(root, "arrivals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = data_lines(batch).withColumn("line_key", _line_key())
-        per_key = lines.groupBy("line_key").agg(
-            F.first("dataset").alias("dataset"),
-            F.first("content").alias("content"),
-            F.min(F.struct("landed_at", "drop_id", "line_no")).alias("__first"),
+        arrivals = data_lines(batch).groupBy("dataset", "content").agg(
+            F.min(F.struct("landed_at", "drop_id", "line_no")).alias("first"),
             F.count(F.lit(1)).alias("occurrences"),
         )
-        write_batch(per_key.select("line_key", "occurrences"), counts_root, batch_id)
-        earlier = read_batches(spark, passed_root, PASSED_SCHEMA).where(
-            F.col("batch") != batch_id).select("line_key")
-        new = per_key.join(earlier, "line_key", "left_anti").select(
-            "line_key", "dataset", "content", "__first.drop_id", "__first.line_no",
-            "__first.landed_at",
-        )
-        write_batch(new, passed_root, batch_id)
+        write_batch(arrivals, sink, batch_id)
 
     run_available(read_landed_stream(spark, folder), handle, posixpath.join(root, "checkpoint"))
-    totals = read_batches(spark, counts_root, "line_key string, occurrences bigint").groupBy(
-        "line_key").agg(F.sum("occurrences").cast("bigint").alias("occurrences"))
-    passed = read_batches(spark, passed_root, PASSED_SCHEMA).drop("batch")
-    return passed.join(totals, "line_key").select(
-        "dataset", "content", "drop_id", "line_no", "landed_at", "occurrences")
+    lines = read_batches(spark, sink, ARRIVALS_SCHEMA).groupBy("dataset", "content").agg(
+        F.min("first").alias("first"), F.sum("occurrences").cast("bigint").alias("occurrences"))
+    return lines.select("dataset", "content", "first.drop_id", "first.line_no",
+                        "first.landed_at", "occurrences")
 
 
 def run_stream_dedupe_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,27 +223,31 @@ def run_stream_dedupe_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rep_partials(lines: DataFrame) -> DataFrame:
-    """Lines and net amount per trimmed sales rep of parsed invoice lines."""
+    """Lines and net amount per delivery and trimmed sales rep of parsed invoice lines."""
     amount = parse_point_amount(F.trim(F.col("sales_amount")))
-    return lines.groupBy(F.trim(F.col("sales_rep")).alias("sales_rep")).agg(
+    return lines.groupBy("drop_id", F.trim(F.col("sales_rep")).alias("sales_rep")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum(amount).cast("decimal(28,2)").alias("net")
     )
 
 
 def stream_sales_rep_counts(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Running lines and net amount per sales rep over first invoice
-    deliveries; returns the totals after all available input."""
+    deliveries; returns the totals after all available input.
+
+    Every delivery keeps its own totals, so those of a redelivery can be left out.
+    """
     log = DeliveryLog(spark, root)
     sink = posixpath.join(root, "partials")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.record(batch, batch_id)
-        lines = parse_dataset(log.first_lines(batch), INVOICE_LINES)
+        lines = parse_dataset(log.first_only(batch), INVOICE_LINES)
         write_batch(rep_partials(lines), sink, batch_id)
 
     run_available(read_landed_stream(spark, folder), handle, posixpath.join(root, "checkpoint"))
-    partials = read_batches(spark, sink, "sales_rep string, lines bigint, net decimal(28,2)")
-    return partials.groupBy("sales_rep").agg(
+    partials = read_batches(
+        spark, sink, "drop_id bigint, sales_rep string, lines bigint, net decimal(28,2)")
+    return log.first_only(partials).groupBy("sales_rep").agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.coalesce(F.sum("net"), F.lit(0)).cast("decimal(28,2)").alias("net"),
     )

@@ -31,5 +31,5 @@ def test_plan_stays_in_the_jvm_without_pairwise_joins(spark, job):
 
 
 def test_narrow_report_prunes_line_columns(spark):
-    plan = _plan(sales_model.run_dim_location(spark, folder("sf0.001")))
+    plan = _plan(sales_model.dim_location(sales_model.stage_of(spark, folder("sf0.001"))))
     assert "struct<customer_key:string>" in plan

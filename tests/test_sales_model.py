@@ -5,15 +5,15 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import reports, sales_model as m
+from starmart.plans import pipeline, reports, sales_model as m
 from tests.conftest import assert_same_rows, duck, folder
 
 CASES = [
     (m.stage_of, m.STAGE_SQL),
-    (m.run_fact_sales, m.FACT_SALES_SQL),
-    (m.run_dim_customer, m.DIM_CUSTOMER_SQL),
-    (m.run_dim_location, m.DIM_LOCATION_SQL),
-    (m.run_dim_time, m.DIM_TIME_SQL),
+    (pipeline.run_fact_sales, m.FACT_SALES_SQL),
+    (pipeline.run_dim_customer, m.DIM_CUSTOMER_SQL),
+    (pipeline.run_dim_location, m.DIM_LOCATION_SQL),
+    (pipeline.run_dim_time, m.DIM_TIME_SQL),
     (m.run_typed_fact_view, m.TYPED_FACT_SQL),
     (reports.run_count_invoices, reports.COUNT_INVOICES_SQL),
     (reports.run_count_items, reports.COUNT_ITEMS_SQL),
@@ -52,7 +52,7 @@ def test_salting_does_not_change_the_stage(spark):
 
 
 def test_partial_sums_agree(spark):
-    fact = m.run_fact_sales(spark, folder("sf0.001"))
+    fact = m.fact_of(spark, folder("sf0.001"))
     items = reports.count_items(fact).first()[0]
     by_customer = reports.count_by_customer(fact).agg(F.sum("row_count")).first()[0]
     by_region = reports.count_by_region(fact).agg(F.sum("row_count")).first()[0]
@@ -60,7 +60,7 @@ def test_partial_sums_agree(spark):
 
 
 def test_top_reps_plan_is_a_distributed_top_k(spark):
-    fact = m.run_fact_sales(spark, folder("sf0.001"))
+    fact = m.fact_of(spark, folder("sf0.001"))
     plan = reports.top_sales_reps(fact)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
 

@@ -68,6 +68,30 @@ def test_restart_between_batches(spark, job, sql):
     assert_same_rows(result, duck(source), sql)
 
 
+@pytest.mark.parametrize("job,sql", JOBS, ids=[j[0].__name__ for j in JOBS])
+def test_reading_order_does_not_matter(spark, job, sql):
+    """Redeliveries are read before the first delivery of their file, and each
+    delivery that is read early is cut over two files."""
+    source = folder("odd")
+    work = tempfile.mkdtemp(prefix="stream-order-")
+    data, state = os.path.join(work, "data"), os.path.join(work, "state")
+    (whole,) = map(pq.read_table, _split_landing(source, data, parts=1))
+    again = {r[0] for r in duck(source).sql(
+        "SELECT DISTINCT drop_id FROM landed_lines QUALIFY dense_rank() OVER "
+        "(PARTITION BY file_name ORDER BY landed_at, drop_id) > 1").fetchall()}
+    assert again
+    # Files 0 and 1: odd and even lines of redeliveries; file 2: the first deliveries.
+    rows = zip(whole.column("drop_id").to_pylist(), whole.column("line_no").to_pylist())
+    file_of = [line_no % 2 if drop_id in again else 2 for drop_id, line_no in rows]
+    landing = os.path.join(data, "landed_lines.parquet")
+    os.makedirs(landing)
+    for k in range(3):
+        pq.write_table(whole.filter([f == k for f in file_of]),
+                       os.path.join(landing, f"part-{k}.parquet"))
+        result = job(spark, data, state)
+    assert_same_rows(result, duck(source), sql)
+
+
 def _incremental_jobs():
     from starmart.plans import increments, landed_sql
     from starmart.sources.tables import ACCOUNT_ADDRESSES, ACCOUNTS, read_table
@@ -109,6 +133,24 @@ def test_incremental_jobs_applied_in_two_runs(spark, index):
     assert_same_rows(job(spark, data, state), duck(source), sql)
 
 
+def test_merge_reads_only_the_months_it_touches(spark):
+    from starmart.plans import increments
+
+    root = os.path.join(tempfile.mkdtemp(prefix="months-"), "fact")
+    # Made-up rows: dated, with an impossible month, and undated.
+    fact = increments.with_order_month(spark.createDataFrame(
+        [("a", "03/05/2019"), ("b", "03/06/2019"), ("c", "03/13/2019"), ("d", None)],
+        "item string, date_key string"))
+    increments.write_batch(fact, root, 0, "order_month")
+    target = increments.read_batches(spark, root, "item string, date_key string, order_month string")
+    found = increments.rows_of_months(target, fact.where("item = 'a'"))
+    assert [r.item for r in found.collect()] == ["a"]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "order_month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    rest = increments.rows_of_months(target, fact.where("item = 'd'"))
+    assert sorted(r.item for r in rest.collect()) == ["c", "d"]
+
+
 def test_account_history_merged_over_two_runs(spark):
     from starmart.plans import increments, landed_sql
     from starmart.sources.tables import ACCOUNTS
