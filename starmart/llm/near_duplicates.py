@@ -246,6 +246,11 @@ def text_key(text: str) -> F.Column:
     return F.unhex(F.md5(F.col(text)))
 
 
+def row_key(text_key: F.Column, row_id: F.Column) -> F.Column:
+    """Key of a row by its text and id, which spreads the copies of a text over many tasks."""
+    return F.md5(F.concat_ws(":", F.hex(text_key), row_id.cast("long").cast("string")))
+
+
 def similar_texts(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -317,9 +322,10 @@ def _links(rows, texts, cells, least, ngram, threshold) -> DataFrame:
         .checkpoint()
     )
     needed = texts.join(alive.select("node").distinct(), "node", "left_semi")
+    key = row_key(F.col("text_key"), F.col("id"))
     ngrams = (
-        rows.select("text_key", "text")
-        .join(needed.select("text_key", "node", "id"), "text_key")
+        rows.select(key.alias("row_key"), "text")
+        .join(needed.select(key.alias("row_key"), "node"), "row_key")
         .dropDuplicates(["node"])
         .select("node", "text")
         .mapInArrow(_ngram_sets(ngram), "node long, ngrams binary")
@@ -373,16 +379,15 @@ def one_of_each(
 
     Documents without a word all stay, but rows equal in id and text count as one.
     """
-    texts = similar_texts(documents, id_column, text_column, **options).select(
-        F.col("text_key").alias("_text_key"), "least_id", "stands_for_class"
-    )
-    key = text_key(text_column)
-    first = F.col("stands_for_class") & F.col(id_column).cast("long").eqNullSafe(F.col("least_id"))
+    texts = similar_texts(documents, id_column, text_column, **options)
+    standing = texts.where("stands_for_class").select(
+        row_key(F.col("text_key"), F.col("least_id")).alias("_standing"))
+    wordless = ~F.coalesce(F.col(text_column), F.lit("")).rlike(words.WORD)
     return (
-        documents.withColumn("_key", key)
-        .join(texts, F.col("_key") == F.col("_text_key"), "left")
-        .where(F.col("_text_key").isNull() | first)
-        .dropDuplicates([id_column, "_key"])
+        documents.withColumn("_row", row_key(text_key(text_column), F.col(id_column)))
+        .join(standing, F.col("_row") == F.col("_standing"), "left")
+        .where(F.col("_standing").isNotNull() | wordless)
+        .dropDuplicates(["_row"])
         .select(*documents.columns)
     )
 

@@ -13,6 +13,8 @@ WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
     for b in range(256)
 )
+# The same characters as a regular expression of Spark SQL; a text without a match has no word.
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _FOLDED = np.frombuffer(WORD_BYTES, np.uint8)

@@ -52,6 +52,10 @@ def test_near_duplicates_of_odd_rows(spark):
     assert {r.class_id for r in near_duplicates.near_duplicates(rows).collect()} == {7, None}
     assert [r.doc_id for r in near_duplicates.one_of_each(rows).orderBy("text").collect()] == [None, 7]
     assert near_duplicates.near_duplicates(rows.limit(0)).count() == 0
+    rows = _rows(spark, ["a b", "a b", None, None, "", "-", "é", "😀", "é"], [None, 3, 3, 3, 3, 4, None, 5, None])
+    kept = near_duplicates.one_of_each(rows).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {
+        (3, "a b"), (3, None), (3, ""), (4, "-"), (None, "é"), (5, "😀")} and len(kept) == 6
 
 
 def test_large_bucket_is_compared_in_blocks(spark, monkeypatch):
