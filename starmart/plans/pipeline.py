@@ -181,7 +181,11 @@ def run_dim_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_publish_from_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Land the raw tables as text, register them, and publish from the catalog;
-    one row per output with its row count."""
+    one row per output with its row count.
+
+    Rows that delimited text cannot hold, with a separator or line break in a
+    value, are rejected on landing and so are missing from the outputs.
+    """
     raw_root = raw_root_of(spark, folder)
     land_raw_datasets(spark, folder, raw_root)
     db = raw_database(folder)
