@@ -44,28 +44,40 @@ def _named_value(value: Column) -> Column:
 def _linked(parts: DataFrame) -> DataFrame:
     """Weak candidates with a complementary part within ``SCOPE``, as spans per text.
 
-    Positions are cut into blocks of ``SCOPE``; each candidate looks into its own
-    block and the two beside it, so a text full of candidates makes no pairs of all.
+    A complement ends at most ``SCOPE`` before the candidate starts, or starts at most
+    ``SCOPE`` behind its end.  Those positions are cut into blocks of ``SCOPE``, and each
+    candidate looks into the two blocks on either side that can hold them, however long
+    the parts are; so a text full of candidates makes no pairs of all.
     """
-    rows = parts.select("text_key", F.explode("parts").alias("part")).select(
-        "text_key", "part", F.floor(F.col("part.start") / SCOPE).alias("block")
-    )
+
+    def block(position: str, further: int = 0) -> Column:
+        return F.floor(F.col(position) / SCOPE) + further
+
+    def place(behind: bool, number: Column) -> Column:
+        return F.struct(F.lit(behind).alias("behind"), number.alias("block"))
+
+    rows = parts.select("text_key", F.explode("parts").alias("part"))
     weak = rows.where(F.col("part.kind").isin("identifier", "secret")).select(
         "text_key", "part",
-        F.explode(F.array(*(F.col("block") + k for k in (-1, 0, 1)))).alias("block"),
+        F.explode(F.array(
+            place(False, block("part.start", -1)), place(False, block("part.start")),
+            place(True, block("part.end")), place(True, block("part.end", 1)),
+        )).alias("place"),
     )
     role = F.when(F.col("part.kind").isin("assign", "hex", "secret"), "secret").when(
         F.col("part.kind") == "endpoint", "endpoint").otherwise("identifier")
     others = rows.select(
-        F.col("text_key").alias("other_key"), F.col("block").alias("other_block"),
-        role.alias("role"), F.col("part.start").alias("from"), F.col("part.end").alias("to"),
+        F.col("text_key").alias("other_key"), role.alias("role"),
+        F.col("part.start").alias("from"), F.col("part.end").alias("to"),
+        F.explode(F.array(place(False, block("part.end")), place(True, block("part.start"))))
+        .alias("other_place"),
     )
     near = (
         (F.col("text_key") == F.col("other_key"))
-        & (F.col("block") == F.col("other_block"))
-        & (F.col("from") <= F.col("part.end") + SCOPE)
-        & (F.col("to") >= F.col("part.start") - SCOPE)
-        & ((F.col("to") <= F.col("part.start")) | (F.col("from") >= F.col("part.end")))
+        & (F.col("place.behind") == F.col("other_place.behind"))
+        & (F.col("place.block") == F.col("other_place.block"))
+        & F.when(F.col("place.behind"), (F.col("from") - F.col("part.end")).between(0, SCOPE))
+        .otherwise((F.col("part.start") - F.col("to")).between(0, SCOPE))
         & F.when(F.col("part.kind") == "secret", F.col("role") != "secret")
         .otherwise(F.col("role") == "secret")
     )
