@@ -36,6 +36,9 @@ DROPPED_TAGS = frozenset(
     "script style noscript template head title nav header footer aside form button select textarea "
     "input iframe object svg canvas dialog menu".split()
 )
+ARTICLES = ("article", "main")
+# Names of the readers' part of a page, which can be longer than the article.
+REPLIES = frozenset("comment comments disqus disqus_thread replies respond".split())
 # Words of class, id and role values that mark what surrounds an article.
 DROPPED_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
@@ -52,27 +55,24 @@ SIBLING_SHARE = 0.2
 class Element:
     """One element: its tag, its children (elements and strings) and its points."""
 
-    __slots__ = ("children", "dropped", "linked", "parent", "points", "size", "tag")
+    __slots__ = ("children", "dropped", "linked", "names", "parent", "points", "size", "tag")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.children: list = []
+        self.names = ""  # class, id and role, where they may mark surroundings
         self.points = 0.0
         self.size = self.linked = 0
 
 
-def _surrounds(tag: str, attributes: list[tuple[str, str | None]], parent: Element) -> bool:
-    if tag in DROPPED_TAGS:
-        return True
-    if tag in ("html", "body", "article", "main"):
-        return False
-    for name, value in attributes:
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-        if name in ("class", "id", "role") and value:
-            if any(part.lower() in DROPPED_WORDS for part in _NAME_PART.findall(value)):
-                return True
-    return False
+def _is_hidden(attributes: list[tuple[str, str | None]]) -> bool:
+    return any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attributes)
+
+
+def _surrounding_names(attributes: list[tuple[str, str | None]]) -> str:
+    """Class, id and role if one of their words marks surroundings, else nothing."""
+    names = " ".join(value for name, value in attributes if name in ("class", "id", "role") and value)
+    return names if any(part.lower() in DROPPED_WORDS for part in _NAME_PART.findall(names)) else ""
 
 
 class TreeBuilder(HTMLParser):
@@ -81,13 +81,18 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("html", None)
+        self.named = False
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self._close_until({"p"}, SCOPES | {"button"})
         if tag in SELF_CLOSING:
             self._close_until(SELF_CLOSING[tag], {"table", "ul", "ol", "dl", "select"})
-        element = Element(tag, self.open, self.open.dropped or _surrounds(tag, attrs, self.open))
+        element = Element(tag, self.open, self.open.dropped or tag in DROPPED_TAGS)
+        if attrs and not element.dropped and tag not in ("html", "body", *ARTICLES):
+            element.dropped = _is_hidden(attrs)
+            element.names = _surrounding_names(attrs)
+            self.named = self.named or bool(element.names)
         self.open.children.append(element)
         if tag not in VOID:
             self.open = element
@@ -124,6 +129,44 @@ def _in_order(root: Element) -> list[Element]:
     return found
 
 
+def _drop_named(root: Element) -> None:
+    """Drop the elements whose names mark surroundings, unless they hold the article.
+
+    A wrapper may be named for what stands beside the article (``has-sidebar``).  It
+    stays if it holds an article or main element of some length, compared with the
+    page's longest, or most of the page's text.  Text counts outside links and readers'
+    comments; where there is an article or main element, in paragraphs only.
+    """
+    elements = _in_order(root)
+    apart, paragraphs = set(), set()
+    for element in elements:
+        if element.parent in apart or element.tag == "a" or (
+            element.names and not REPLIES.isdisjoint(element.names.lower().split())
+        ):
+            apart.add(element)
+        elif element.parent in paragraphs or element.tag == "p":
+            paragraphs.add(element)
+    articles = [x for x in elements if x.tag in ARTICLES and x not in apart]
+    held: dict[Element, int] = {}
+    for element in reversed(elements):
+        counts = element in paragraphs or not articles and element not in apart
+        held[element] = sum(
+            held.get(x, 0) if isinstance(x, Element) else sum(map(len, x.split())) if counts else 0
+            for x in element.children
+        )
+    longest = max((held[x] for x in articles), default=0)
+    needed = set()
+    for above in articles:
+        if held[above] >= SIBLING_SHARE * longest:
+            while above is not None and above not in needed:
+                needed.add(above)
+                above = above.parent
+    for element in elements:
+        element.dropped = element.parent is not None and element.parent.dropped or bool(
+            element.names and element not in needed and 2 * held[element] <= held[root]
+        )
+
+
 def _score(elements: list[Element]) -> None:
     for element in reversed(elements):
         own = commas = 0
@@ -187,6 +230,8 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    if builder.named:
+        _drop_named(builder.root)
     elements = _in_order(builder.root)
     _score(elements)
     best = max(elements, key=lambda x: x.points)

@@ -114,6 +114,17 @@ def test_main_text_of_a_page():
     assert [main_text.main_text(x) for x in (None, "", "<p>", "plain", "</p><td>x")] == ["", "", "", "plain", "x"]
 
 
+def test_wrappers_named_for_their_surroundings_stay():
+    prose = "".join(f"<p>Part {k}, with commas, and more words so that it counts.</p>" for k in range(3))
+    around = '<div class="sidebar"><p>Read, more, here.</p></div>'
+    replies = f'<div id="comments"><ol><li><article class="comment">{"<p>Nice, very nice.</p>" * 40}</article></ol></div>'
+    want = [f"Part {k}, with commas, and more words so that it counts." for k in range(3)]
+    for wrapper in ('class="content has-sidebar"', 'id="page" class="no-comments"'):
+        for tag in ("article", "main", "div"):
+            page = f"<body><div {wrapper}><{tag}>{prose}</{tag}>{around}{replies}</div></body>"
+            assert main_text.main_text(page).split("\n") == want
+
+
 def test_page_columns_stay(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<p>a  b</p>", None)], "page_id int, html string, text string")
     assert [tuple(r) for r in main_text.extract_main_text(pages).collect()] == [(1, ""), (2, "a b")]
