@@ -2,8 +2,10 @@
 
 Every paragraph earns points for its length and its commas and passes them on
 to its ancestors, less with each step up.  A container's points are discounted
-by the share of its text that lies in links.  The best container is kept, with
-those siblings that score well themselves or read like prose.
+by the share of its text that lies in links.  An article element around the best
+container is kept, with those siblings that score well themselves or read like
+prose.  Without one, the article may be spread over several containers: all text
+beside the best one is kept that is neither surroundings nor mostly links.
 """
 
 from __future__ import annotations
@@ -50,6 +52,7 @@ DROPPED_WORDS = frozenset(
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 PROSE_CHARS, PROSE_LINKS = 80, 0.25
 SIBLING_SHARE = 0.2
+MOSTLY = 0.5  # share of links from which a block is a list of links
 
 
 class Element:
@@ -225,6 +228,46 @@ def _blocks(element: Element) -> list[str]:
     return blocks
 
 
+def _without_links(parent: Element, best: Element) -> list:
+    """The children of ``parent`` without blocks and bare lines, besides ``best``, that are mostly links."""
+    kept: list = []
+    line: list = []
+
+    def end_line() -> None:
+        size = sum(len(x.strip()) if isinstance(x, str) else x.size for x in line)
+        if sum(x.linked for x in line if isinstance(x, Element)) <= MOSTLY * size:
+            kept.extend(line)
+        line.clear()
+
+    for child in parent.children:
+        if isinstance(child, str) or child is not best and child.tag not in BLOCKS and child.tag != "br":
+            line.append(child)
+            continue
+        end_line()
+        if child is best or child.tag in ("h1", "h2") or child.linked <= MOSTLY * child.size:
+            kept.append(child)
+    end_line()
+    return kept
+
+
+def _spread_text(best: Element) -> list[str]:
+    """Blocks of the best container and of what belongs to it around it.
+
+    That is all beside it, and all beside those ancestors that have prose beside them.
+    """
+    top = inner = best
+    while inner.parent is not None:
+        outer = inner.parent
+        outer.children = _without_links(outer, inner)
+        if inner is best or any(
+            _reads_like_prose(x, " ".join(_blocks(x))) if isinstance(x, Element) else len(x.strip()) > PROSE_CHARS
+            for x in outer.children if x is not inner and (isinstance(x, str) or not x.dropped)
+        ):
+            top = outer
+        inner = outer
+    return _blocks(top)
+
+
 def main_text(html: str | None) -> str:
     """The main text of one page; empty if it has none."""
     builder = TreeBuilder()
@@ -242,11 +285,13 @@ def main_text(html: str | None) -> str:
             best = above
             break
         above = above.parent
+    if above is None:
+        return "\n".join(_spread_text(best))
     kept = []
     for sibling in best.parent.children if best.parent is not None else [best]:
         if sibling is best:
             kept += _blocks(best)
-        elif isinstance(sibling, Element) and not sibling.dropped and best.tag not in ("body", "html"):
+        elif isinstance(sibling, Element) and not sibling.dropped:
             text = " ".join(_blocks(sibling))
             heading = sibling.tag in ("h1", "h2") and text
             strong = sibling.points >= max(5, SIBLING_SHARE * best.points)

@@ -125,6 +125,18 @@ def test_wrappers_named_for_their_surroundings_stay():
             assert main_text.main_text(page).split("\n") == want
 
 
+def test_article_spread_over_containers_is_whole():
+    long = "A long part, with commas, and clauses, and more, so that it wins by far. " * 5
+    links = "<a href=/1>Home</a> | <a href=/2>Products</a>"
+    page = f"""<body>{links}<div><ul><li><a href=/3>News</a><li><a href=/4>Shop</a></ul>
+    <div><p>{long}</p><p>{long}</p></div>bare <b>text</b> of it<div><h3>Next</h3><p>Short.</p></div>
+    <h3>List</h3><ul><li>One<li>Two</ul><table><tr><td>3</table><blockquote>Quoted</blockquote></div>
+    <section><div><p>The end.</p></div></section></body>"""
+    assert main_text.main_text(page).split("\n") == [
+        long.strip(), long.strip(), "bare text of it", "Next", "Short.", "List", "One", "Two", "3", "Quoted",
+        "The end."]
+
+
 def test_page_columns_stay(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<p>a  b</p>", None)], "page_id int, html string, text string")
     assert [tuple(r) for r in main_text.extract_main_text(pages).collect()] == [(1, ""), (2, "a b")]
