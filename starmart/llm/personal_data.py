@@ -1,8 +1,8 @@
 """Personal data in texts, and the terms that would give it away once it is gone.
 
 Addresses and numbers are found by pattern.  Over the whole corpus it is then
-counted which terms stand near a protected value, in how many contexts, and how
-often those terms occur at all.  A term discloses a value to the degree that
+counted in how many texts terms stand near a protected value, and in how many they
+occur at all.  Copies and near copies count as one text.  A term discloses a value to the degree that
 seeing the term makes the value expected: their pointwise mutual information over
 the information of the value itself, which is 1 for a term found only with it.
 Terms above a threshold are generalised along with the value.
@@ -29,7 +29,9 @@ TERM = "term"
 
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 NEAR = 120  # characters on either side of a value in which terms count as near
-MIN_CONTEXTS = 3  # different surroundings in which a value, and a term with it, must occur
+MIN_TEXTS = 3  # different texts in which a value, and a term with it, must occur
+SHORT = 50  # words of a text below which one other word makes it a different text
+FEW_TERMS = 100_000  # so many are sent to every task
 DISCLOSURE = 0.9  # share of a value's information that a term may not reach
 _WORD = r"[\p{L}\p{N}]{3,}+"
 
@@ -66,53 +68,72 @@ def patterned_spans(text: Column) -> Column:
     return S.in_order(found, KINDS)
 
 
-def _mentions(texts: DataFrame) -> DataFrame:
-    """A row per protected value of a text, with the terms near it and a key of its context.
+def _with_words(texts: DataFrame) -> DataFrame:
+    """The texts with their words and a key that most near copies of a text share.
 
-    Near copies of a text surround a value with the same words, so they count as
-    one context.
+    The key is the least hash of three words in a row, or for short texts that of all words.
     """
+    rows = texts.withColumn("words", F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)))
+    windows = F.transform(
+        F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))),
+        lambda word, k: F.xxhash64(word, F.get("words", k + 1), F.get("words", k + 2)),
+    )
+    return rows.withColumn("copy_key", F.when(F.size("words") < SHORT, F.xxhash64("words"))
+                           .otherwise(F.array_min(windows)))
+
+
+def _mentions(texts: DataFrame) -> DataFrame:
+    """A row per protected value of a text, with the terms near it."""
     start, end = F.col("span.start"), F.col("span.end")
     before = F.substring("text", F.greatest(start - NEAR, F.lit(0)) + 1, F.least(start, F.lit(NEAR)))
     after = F.substring("text", end + 1, F.lit(NEAR))
     terms = [F.regexp_extract_all(side, F.lit(_WORD), F.lit(0)) for side in (before, after)]
     return (
-        texts.select("text_key", "text", F.explode("spans").alias("span"))
-        .select(
-            "text_key", F.concat_ws(":", "span.kind", "span.value").alias("value"),
-            terms[0].alias("before"), terms[1].alias("after"),
-        )
+        _with_words(texts).select("text_key", "copy_key", "text", F.explode("spans").alias("span"))
         .select(
-            "text_key", "value", F.array_distinct(F.concat("before", "after")).alias("terms"),
-            F.xxhash64(F.slice(F.reverse("before"), 1, 2), F.slice("after", 1, 2)).alias("context"),
+            "text_key", "copy_key", F.concat_ws(":", "span.kind", "span.value").alias("value"),
+            F.array_distinct(F.concat(*terms)).alias("terms"),
         )
     )
 
 
+def _among(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """The rows whose term is one of ``terms``."""
+    return rows.join(F.broadcast(terms) if terms.count() <= FEW_TERMS else terms, "term", "left_semi")
+
+
 def disclosing_terms(documents: DataFrame, mentions: DataFrame, text_column: str) -> DataFrame:
     """Values and the terms that disclose them: value, term, disclosure."""
     values = (
-        mentions.groupBy("value").agg(F.count_distinct("context").alias("n_value"))
-        .where(F.col("n_value") >= MIN_CONTEXTS)
+        mentions.groupBy("value").agg(F.count_distinct("copy_key").alias("n_value"))
+        .where(F.col("n_value") >= MIN_TEXTS)
     )
     together = (
         mentions.join(values, "value")
-        .select("value", "n_value", "context", F.explode("terms").alias("term"))
-        .groupBy("value", "n_value", "term").agg(F.count_distinct("context").alias("n_both"))
-        .where(F.col("n_both") >= MIN_CONTEXTS)
+        .select("value", "n_value", "copy_key", F.explode("terms").alias("term"))
+        .groupBy("value", "n_value", "term").agg(F.count_distinct("copy_key").alias("n_both"))
+        .where(F.col("n_both") >= MIN_TEXTS)
+        .checkpoint()
     )
-    words = F.array_distinct(F.regexp_extract_all(F.col(text_column), F.lit(_WORD), F.lit(0)))
-    overall = documents.select(F.explode(words).alias("term")).groupBy("term").agg(
-        F.count("*").alias("n_term")
-    )
-    total = float(documents.count())
+    if together.isEmpty():
+        return together.select("value", "term", F.lit(0.0).alias("disclosure"))
+    texts = _with_words(documents.select(F.coalesce(F.col(text_column), F.lit("")).alias("text")))
+    total = float(texts.agg(F.count_distinct("copy_key")).first()[0])
     information = F.log2(total / F.col("n_value"))
     shared = F.log2(F.col("n_both") * total / (F.col("n_term") * F.col("n_value")))
-    return (
-        together.join(overall, "term")
-        .select("value", "term", F.when(information > 0, shared / information).alias("disclosure"))
-        .where(F.col("disclosure") >= DISCLOSURE)
-    )
+    disclosure = F.when(information > 0, shared / information)
+
+    def disclosing(counts: DataFrame) -> DataFrame:
+        return together.join(counts, "term").withColumn("disclosure", disclosure).where(
+            F.col("disclosure") >= DISCLOSURE
+        ).select("value", "term", "disclosure")
+
+    # A term stands in at least the texts that have it near a value: that rules out common words.
+    near = mentions.select("copy_key", F.explode("terms").alias("term"))
+    possible = disclosing(near.groupBy("term").agg(F.count_distinct("copy_key").alias("n_term")))
+    used = texts.select("copy_key", F.explode(F.array_distinct("words")).alias("term"))
+    overall = _among(used, possible.select("term").distinct().checkpoint())
+    return disclosing(overall.groupBy("term").agg(F.count_distinct("copy_key").alias("n_term")))
 
 
 def find_personal_data(
