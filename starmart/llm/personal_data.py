@@ -5,7 +5,8 @@ counted in how many texts terms stand near a protected value, and in how many th
 occur at all.  Copies and near copies count as one text.  A term discloses a value to the degree that
 seeing the term makes the value expected: their pointwise mutual information over
 the information of the value itself, which is 1 for a term found only with it.
-Terms above a threshold are generalised along with the value.
+Terms above a threshold are generalised along with the value, and also where they
+stand without it.
 """
 
 from __future__ import annotations
@@ -152,31 +153,29 @@ def find_personal_data(
     )
     with_data = scanned.where(F.size("spans") > 0).dropDuplicates(["text_key"]).checkpoint()
     mentions = _mentions(with_data).checkpoint()
-    terms = (
-        mentions.join(disclosing_terms(documents, mentions, text_column), "value")
-        .groupBy("text_key").agg(F.array_distinct(F.collect_list("term")).alias("terms"))
-    )
-    pattern = F.concat(
-        F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])")
-    )
+    terms = disclosing_terms(documents, mentions, text_column).select("term").distinct().checkpoint()
+    marked = with_data.select(F.col("text_key").alias("_marked_key"), F.col("spans").alias("_spans"))
+    none = F.array().cast(marked.schema["_spans"].dataType)
+    found = kept.join(marked, F.col("_text_key") == F.col("_marked_key"), "left").withColumn(
+        spans_column, F.coalesce("_spans", none)
+    ).drop("_marked_key", "_spans")
+    if terms.isEmpty():
+        return found.drop("_text_key")
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)))
+    used = _among(kept.select(F.col("_text_key").alias("_term_key"), F.explode(words).alias("term")), terms)
+    patterns = used.groupBy("_term_key").agg(F.concat(
+        F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(F.collect_set("term"), "|"), F.lit(r")(?![\p{L}\p{N}])")
+    ).alias("_pattern"))
     free = F.filter(
-        S.of_kind(TERM, S.matches(F.col("text"), F.col("pattern"))),
+        S.of_kind(TERM, S.matches(text, F.col("_pattern"))),
         lambda term: ~F.exists(
-            "spans", lambda s: (s["start"] < term["end"]) & (term["start"] < s["end"])),
-    )
-    marked = (
-        with_data.join(terms, "text_key", "left")
-        .withColumn("pattern", F.when(F.col("terms").isNotNull(), pattern))
-        .select("text_key", F.when(
-            F.col("pattern").isNotNull(), S.in_order(F.concat("spans", free), (*KINDS, TERM))
-        ).otherwise(F.col("spans")).alias("spans"))
+            spans_column, lambda s: (s["start"] < term["end"]) & (term["start"] < s["end"])),
     )
-    none = F.array().cast(marked.schema["spans"].dataType)
-    marked = marked.select(F.col("text_key").alias("_marked_key"), F.col("spans").alias("_spans"))
+    both = S.in_order(F.concat(spans_column, free), (*KINDS, TERM))
     return (
-        kept.join(marked, F.col("_text_key") == F.col("_marked_key"), "left")
-        .withColumn(spans_column, F.coalesce("_spans", none))
-        .drop("_text_key", "_marked_key", "_spans")
+        found.join(patterns, F.col("_text_key") == F.col("_term_key"), "left")
+        .withColumn(spans_column, F.when(F.col("_pattern").isNotNull(), both).otherwise(F.col(spans_column)))
+        .drop("_text_key", "_term_key", "_pattern")
     )
 
 
