@@ -3,7 +3,7 @@
 Texts and terms are folded first: lower case, look-alike letters of other
 scripts and digits that stand for letters become the plain letter.  One
 Aho-Corasick pass finds all terms of the lexicon; those inside an exception
-phrase do not count.  The sum of their weights is set against the text's length.
+phrase do not count, and of those that overlap the strongest does.  The sum of their weights is set against the text's length.
 
 The lexicon is learned from labelled texts: words and word beginnings that
 toxic texts use far more often than clean ones, with their log ratio as weight.
@@ -42,7 +42,7 @@ _WORD = re.compile(r"[^\W_]+")
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "circus clown", "pond scum")
 
 PREFIXES = (4, 5, 6)  # lengths of word beginnings that may become terms
-MIN_SHARE = 0.01  # of toxic texts that use a term
+MIN_TEXTS = 3  # toxic texts that use a term
 MIN_WEIGHT = 2.5  # a term's log ratio, less 1.5 standard errors
 TOXIC = 0.7
 FOLDS, HELD_OUT = 3, 1
@@ -78,52 +78,54 @@ def _use(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _count_known(known: frozenset[str]):
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """In how many texts of this partition each known term occurs."""
+def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of each batch a term occurs; the empty term counts all texts."""
+    for batch in batches:
         counts: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                counts.update(_terms(fold_text(text or "")) & known)
-                counts[""] += 1
+        for text in batch.column("text").to_pylist():
+            counts.update(_terms(fold_text(text or "")))
+            counts[""] += 1
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())],
             ["term", "n"],
         )
 
-    return count
-
 
 def learn_lexicon(texts: DataFrame) -> list[Term]:
     """Terms from rows of text and label (1 toxic, 0 clean); others are ignored.
 
-    Near copies of a toxic text count about once.  No toxic text, no terms.  The
-    result is small: a term occurs in at least ``MIN_SHARE`` of the toxic texts.
+    Near copies of a toxic text count about once.  No toxic text, no terms.  Only
+    terms of clear weight leave the executors.  A term goes only if another one finds
+    what it finds: a beginning of it, or one that begins with it in as many toxic texts.
     """
     used = texts.where("label = 1").select("text").mapInArrow(_use, "term string, text_key long")
     used = used.distinct().checkpoint()
     toxic = used.select("text_key").distinct().count()
-    least = max(3, math.ceil(MIN_SHARE * toxic))
-    common = used.groupBy("term").count().where(F.col("count") >= least)
-    counts = {row.term: row["count"] for row in common.collect()}
-    clean = {
-        row.term: row.n
-        for row in texts.where("label = 0").select("text")
-        .mapInArrow(_count_known(frozenset(counts)), "term string, n long")
-        .groupBy("term").agg(F.sum("n").alias("n")).collect()
-    }
-    total = clean.get("", 0)
-    found = []
-    for term, n in counts.items():
-        other = clean.get(term, 0)
-        weight = math.log((n + 0.5) / (toxic + 1)) - math.log((other + 0.5) / (total + 1))
-        if weight - 1.5 * math.sqrt(1 / (n + 0.5) + 1 / (other + 0.5)) >= MIN_WEIGHT:
-            found.append((n * weight, Term(term.rstrip("*"), term.endswith("*"), weight)))
-    found.sort(key=lambda x: (-x[0], x[1].begins, -len(x[1].text), x[1].text))
+    clean = (
+        texts.where("label = 0").select("text").mapInArrow(_count, "term string, n long")
+        .groupBy("term").agg(F.sum("n").alias("other")).checkpoint()
+    )
+    every = clean.where("term = ''").first()
+    total = every["other"] if every else 0
+    n, other = F.col("n") + 0.5, F.coalesce("other", F.lit(0)) + 0.5
+    weight = F.log(n / (toxic + 1)) - F.log(other / (total + 1))
+    clear = (
+        used.groupBy("term").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_TEXTS)
+        .join(clean, "term", "left").withColumn("weight", weight)
+        .where(F.col("weight") - 1.5 * F.sqrt(1 / n + 1 / other) >= MIN_WEIGHT)
+    )
+    found = [(row.n, Term(row.term.rstrip("*"), row.term.endswith("*"), row.weight)) for row in clear.collect()]
+    found.sort(key=lambda x: (-x[0] * x[1].weight, x[1].begins, -len(x[1].text), x[1].text))
     lexicon: list[Term] = []
-    for _, term in found:  # of terms that begin alike the strongest stays
-        if not any(x.text.startswith(term.text) or term.text.startswith(x.text) for x in lexicon):
+    beginnings: set[str] = set()
+    same: set[tuple[str, int]] = set()  # beginnings of kept terms, with the number of their texts
+    for n_texts, term in found:
+        starts = [term.text[:k] for k in range(1, len(term.text) + 1)]
+        if beginnings.isdisjoint(starts) and not (term.begins and (term.text, n_texts) in same):
             lexicon.append(term)
+            same.update((start, n_texts) for start in starts)
+            if term.begins:
+                beginnings.add(term.text)
     return lexicon
 
 
@@ -132,25 +134,34 @@ class Lexicon:
 
     def __init__(self, terms: Iterable[Term], exceptions: Iterable[str] = EXCEPTIONS):
         self.automaton = ahocorasick.Automaton()
+        entries: dict[str, list] = {}  # a word and a beginning may be spelled alike
         for phrase in map(fold_text, exceptions):
-            self.automaton.add_word(phrase, (len(phrase), False, None))
+            entries.setdefault(phrase, []).append((len(phrase), False, None))
         for term in terms:
-            self.automaton.add_word(term.text, (len(term.text), term.begins, term.weight))
+            entries.setdefault(term.text, []).append((len(term.text), term.begins, term.weight))
+        for text, values in entries.items():
+            self.automaton.add_word(text, values)
         self.automaton.make_automaton()
 
     def weight(self, text: str) -> float:
-        """Summed weight of the terms in a folded text."""
+        """Summed weight of the terms in a folded text, overlapping ones counted once."""
         found, harmless = [], []
-        for last, (size, begins, weight) in self.automaton.iter(text):
-            start, end = last - size + 1, last + 1
-            if start and text[start - 1].isalnum() or (
-                not begins and end < len(text) and text[end].isalnum()
-            ):
+        for last, values in self.automaton.iter(text):
+            for size, begins, weight in values:
+                start, end = last - size + 1, last + 1
+                if start and text[start - 1].isalnum() or (
+                    not begins and end < len(text) and text[end].isalnum()
+                ):
+                    continue
+                (harmless if weight is None else found).append((start, end, weight))
+        total = strongest = reached = 0
+        for start, end, weight in sorted(found):
+            if any(a <= start and end <= b for a, b, _ in harmless):
                 continue
-            (harmless if weight is None else found).append((start, end, weight))
-        return sum(
-            w for a, b, w in found if not any(c <= a and b <= d for c, d, _ in harmless)
-        )
+            if start >= reached:
+                total, strongest = total + strongest, 0
+            strongest, reached = max(strongest, weight), max(reached, end)
+        return total + strongest
 
     def score(self, text: str | None) -> float:
         """0 for a text without terms, towards 1 the more weight its length carries."""

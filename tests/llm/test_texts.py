@@ -157,6 +157,18 @@ def test_lexicon_finds_disguised_terms(spark):
     assert toxicity.learn_lexicon(spark.createDataFrame([], "text string, label int")) == []
 
 
+def test_lexicon_keeps_forms_and_rare_terms(spark):
+    rng = random.Random(8)  # the rude words are made up
+    draw = lambda: " ".join(f"{rng.randrange(10**9)}" for _ in range(6))
+    rude = ["grobnik"] * 420 + ["grobniks"] * 90 + ["grobnikish"] * 86 + ["fub"] * 4
+    rows = [(f"{draw()} {word}", 1) for word in rude]
+    rows += [(f"{draw()} {'grobnitz' if k % 12 == 0 else ''}", 0) for k in range(15000)]
+    lexicon = toxicity.Lexicon(toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int")))
+    assert all(lexicon.score(t) > 0.5 for t in ("grobnik", "you grobniks", "grobnikish", "a fub"))
+    both = toxicity.Lexicon([toxicity.Term("grob", True, 2.0), toxicity.Term("grob", False, 3.0)])
+    assert [both.weight(t) for t in ("grob", "grobs", "grob grobs")] == [3, 2, 5]
+
+
 def test_quality_model_without_negatives(spark):
     rng = random.Random(7)
     good = lambda: " ".join(f"w{rng.randrange(900)}" for _ in range(80))
