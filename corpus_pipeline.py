@@ -1,7 +1,8 @@
 """A training corpus from raw documents, in stages that each write Parquet.
 
 Toxic documents go, one of each group of near copies stays, benchmark passages are
-cut out, personal data is generalised, and the rest becomes token ids.
+cut out, personal data is generalised, and the rest becomes token ids, with a digest
+of what they decode to.
 """
 
 from __future__ import annotations
@@ -44,9 +45,13 @@ def generalise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of the documents, by the vocabulary in $TOKENIZER_DIR."""
+    """Token ids of the documents, by the vocabulary in $TOKENIZER_DIR.
+
+    ``decoded_sha256`` is the digest of the bytes decoded from the ids, to compare with the text's.
+    """
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
-    return byte_bpe.encode_texts(docs, ranks)
+    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks, bytes_column="_decoded")
+    return decoded.withColumn("decoded_sha256", F.sha2("_decoded", 256)).drop("_decoded")
 
 
 STAGES = [

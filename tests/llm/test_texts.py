@@ -1,5 +1,6 @@
 """Near duplicates, benchmark passages, page texts, models and tokens on small made-up texts."""
 
+import hashlib
 import os
 import random
 import tempfile
@@ -7,6 +8,7 @@ import tempfile
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from starmart.llm import (
     byte_bpe, decontamination, main_text, near_duplicates, quality_model, token_files, toxicity,
 )
@@ -194,6 +196,11 @@ def test_ids_match_the_library_and_decode(spark):
     assert [bytes(r.decoded).decode() for r in rows] == [t or "" for t in TEXTS]
 
 
+def test_corpus_ids_decode_to_the_texts(spark):
+    rows = corpus_pipeline.encode(spark, _rows(spark, TEXTS).drop("ids"), "").orderBy("doc_id").collect()
+    assert [r.decoded_sha256 for r in rows] == [hashlib.sha256((t or "").encode()).hexdigest() for t in TEXTS]
+
+
 def test_token_files_round_trip(spark):
     from tokenizers import Tokenizer
 
