@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 
 import duckdb
 import numpy as np
@@ -99,7 +100,7 @@ def _ranks(lines: bytes) -> dict[bytes, int]:
 
 
 def _database() -> duckdb.DuckDBPyConnection:
-    return duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+    return duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
 
 
 class BpeQueries:
@@ -154,11 +155,12 @@ def encode_texts(
     rows = documents.select(*others, F.col(text_column).alias(ids_column))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(BpeQueries(ranks).encode)
-        for batch, ids, cuts in encoded(batches, ids_column, encoder):
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], arrow.binary(ids, cuts)], batch.schema.names
-            )
+        queries = BpeQueries(ranks)
+        with closing(queries.database):
+            for batch, ids, cuts in encoded(batches, ids_column, PieceEncoder(queries.encode)):
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:-1], arrow.binary(ids, cuts)], batch.schema.names
+                )
 
     schema = T.StructType([*rows.schema[:-1], T.StructField(ids_column, T.BinaryType())])
     return rows.mapInArrow(encode, schema)
@@ -175,24 +177,24 @@ def decode_ids(
     kept = tokens.drop(bytes_column)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        database = _database()
         vocabulary = _ranks(ranks)
-        database.register("all_tokens", pa.table({
-            "token": np.array(list(vocabulary.values()), np.uint32),
-            "chars": [token.decode("latin-1") for token in vocabulary],  # a character per byte
-        }))
-        database.execute("CREATE TABLE vocabulary AS SELECT * FROM all_tokens")
-        for batch in arrow.chunks(batches, ids_column):
-            ids, cuts = arrow.flat(batch.column(batch.schema.get_field_index(ids_column)), np.uint32)
-            text = np.repeat(np.arange(batch.num_rows), np.diff(cuts))
-            database.register("ids", pa.table({"text": text, "pos": np.arange(len(ids)), "token": ids}))
-            found = database.sql(_DECODE).to_arrow_table()
-            decoded = [b""] * batch.num_rows
-            for k, chars in zip(found["text"].to_pylist(), found["chars"].to_pylist(), strict=True):
-                decoded[k] = chars.encode("latin-1")
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, bytes_column]
-            )
+        with closing(_database()) as database:
+            database.register("all_tokens", pa.table({
+                "token": np.array(list(vocabulary.values()), np.uint32),
+                "chars": [token.decode("latin-1") for token in vocabulary],  # a character per byte
+            }))
+            database.execute("CREATE TABLE vocabulary AS SELECT * FROM all_tokens")
+            for batch in arrow.chunks(batches, ids_column):
+                ids, cuts = arrow.flat(batch.column(batch.schema.get_field_index(ids_column)), np.uint32)
+                text = np.repeat(np.arange(batch.num_rows), np.diff(cuts))
+                database.register("ids", pa.table({"text": text, "pos": np.arange(len(ids)), "token": ids}))
+                found = database.sql(_DECODE).to_arrow_table()
+                decoded = [b""] * batch.num_rows
+                for k, chars in zip(found["text"].to_pylist(), found["chars"].to_pylist(), strict=True):
+                    decoded[k] = chars.encode("latin-1")
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, bytes_column]
+                )
 
     return kept.mapInArrow(
         decode, T.StructType([*kept.schema, T.StructField(bytes_column, T.BinaryType())])

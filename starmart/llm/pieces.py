@@ -29,6 +29,7 @@ _SPACES = frozenset(
 _CONTRACTED = ("s", "t", "re", "ve", "m", "ll", "d")
 # Distinct pieces kept between chunks.
 KEPT_PIECES = 600_000
+NEW_PIECES = 10_000  # encoded at once
 
 
 def _kind(code: int) -> int:
@@ -104,15 +105,19 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.hashes = np.zeros(0, np.uint64)  # of all known pieces, sorted
+        self.places = np.zeros(0, np.int64)  # where each of them stands in starts and sizes
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int64)
 
-    def _learn(self, hashes: list[int], pieces: list[bytes]) -> None:
+    def _learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
         ids, sizes = self.encode(pieces)
         starts = len(self.ids) + np.cumsum(sizes) - sizes
-        self.known.update(zip(hashes, range(len(self.starts), len(self.starts) + len(hashes)), strict=True))
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.hashes = np.insert(self.hashes, at, hashes[order])
+        self.places = np.insert(self.places, at, len(self.starts) + order)
         self.ids = np.concatenate((self.ids, ids.astype(np.uint32)))
         self.starts = np.concatenate((self.starts, starts))
         self.sizes = np.concatenate((self.sizes, sizes))
@@ -125,15 +130,15 @@ class PieceEncoder:
         back, hashes = pd.factorize(span_hashes(data, starts, ends))
         at = np.zeros(len(hashes), np.int64)
         at[back[::-1]] = np.arange(len(back))[::-1]
-        if len(self.known) > KEPT_PIECES:
+        if len(self.hashes) > KEPT_PIECES:
             self._forget()
-        keys = hashes.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.known]
-        if new:
-            spans = zip(starts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)
-            whole = data.tobytes()
-            self._learn([keys[k] for k in new], [whole[a:b] for a, b in spans])
-        index = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[back]
+        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
+        whole = data.tobytes() if len(new) else b""
+        for k in range(0, len(new), NEW_PIECES):
+            some = new[k : k + NEW_PIECES]
+            spans = zip(starts[at[some]].tolist(), ends[at[some]].tolist(), strict=True)
+            self._learn(hashes[some], [whole[a:b] for a, b in spans])
+        index = self.places[np.searchsorted(self.hashes, hashes)][back]
         sizes = self.sizes[index]
         total = np.concatenate(([0], np.cumsum(sizes)))
         ids = self.ids[np.repeat(self.starts[index] - total[:-1], sizes) + np.arange(total[-1])]
