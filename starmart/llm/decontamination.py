@@ -19,7 +19,7 @@ from starmart.llm.words import WORD_BYTES
 from starmart.sources.tables import read_table
 
 WINDOW = 13
-MIN_COVERAGE = 0.05  # share of a document's words from which on its hits count
+MIN_COVERAGE = 0.05  # share of a document's words from which on shorter hits are cut out too
 MAX_COVERAGE = 0.5  # share from which on the whole document goes
 # The items are sent to every task; test sets are small, and more is refused.
 MAX_ITEM_CHARS = 64_000_000
@@ -198,13 +198,16 @@ def without_passages(
 ) -> str | None:
     """``text`` without its benchmark passages; None if they cover too much of it.
 
-    Hits on less than ``min_coverage`` of the words are left in place.
+    Passages as long as the window always go; those of shorter items only if all hits
+    together cover ``min_coverage`` of the words.
     """
     while True:
         spans = [m.span() for m in _WORD.finditer(text.encode().translate(WORD_BYTES))]
         runs, _ = passages.hits(words_of(text))
         hit = sum(end - start for start, end in runs)
-        if not hit or hit < min_coverage * len(spans):
+        if hit < min_coverage * len(spans):
+            runs = [run for run in runs if run[1] - run[0] >= passages.window]
+        if not runs:
             return text
         if hit >= max_coverage * len(spans):
             return None
@@ -227,8 +230,8 @@ def remove_passages(
 ) -> DataFrame:
     """The documents with benchmark passages cut out, all other columns as they are.
 
-    A document goes when passages cover ``max_coverage`` of its words; one with
-    hits on less than ``min_coverage`` of them stays untouched.
+    A document goes when passages cover ``max_coverage`` of its words.  Items shorter than
+    the window are cut out only where passages cover at least ``min_coverage``.
     """
     items = _items(benchmark, item_id, item_text)
 

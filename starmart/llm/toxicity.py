@@ -1,20 +1,22 @@
 """Toxicity scores from a weighted lexicon.
 
 Texts and terms are folded first: lower case, look-alike letters of other
-scripts and digits that stand for letters become the plain letter.  One
-Aho-Corasick pass finds all terms of the lexicon; those inside an exception
-phrase do not count, and of those that overlap the strongest does.  The sum of their weights is set against the text's length.
+scripts and digits that stand for letters become the plain letter; numbers
+stay.  One Aho-Corasick pass finds all terms of the lexicon; those inside an
+exception phrase do not count, and of those that overlap the strongest does.
+The score follows from the sum of their weights per word.
 
 The lexicon is learned from labelled texts: words and word beginnings that
 toxic texts use far more often than clean ones, with their log ratio as weight.
+Exceptions are phrases with a term that clean texts use and toxic ones do not.
 """
 
 from __future__ import annotations
 
-import math
 import re
 import unicodedata
 import zlib
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -33,17 +35,19 @@ LOOKALIKES = {
     "а": "a", "в": "b", "с": "c", "ԁ": "d", "е": "e", "һ": "h", "і": "i", "ј": "j", "к": "k",
     "м": "m", "н": "h", "о": "o", "р": "p", "ԛ": "q", "ѕ": "s", "т": "t", "у": "y", "ԝ": "w",
     "х": "x", "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t",
-    "υ": "u", "χ": "x", "ı": "i",
-    "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "l": "i",
+    "υ": "u", "χ": "x", "ı": "i", "l": "i",
 }
-_FOLDING = str.maketrans(LOOKALIKES)
+DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b"}
+_LETTERS, _DIGITS = str.maketrans(LOOKALIKES), str.maketrans(DIGITS)
+_NUMBER = re.compile(r"[0-9]+")
 _WORD = re.compile(r"[^\W_]+")
-# Harmless phrases that hold a term.
+# Harmless phrases that may hold a term, besides those that are learned.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "circus clown", "pond scum")
 
 PREFIXES = (4, 5, 6)  # lengths of word beginnings that may become terms
 MIN_TEXTS = 3  # toxic texts that use a term
 MIN_WEIGHT = 2.5  # a term's log ratio, less 1.5 standard errors
+MIN_CLEAN = 3  # clean texts that use an exception phrase
 TOXIC = 0.7
 FOLDS, HELD_OUT = 3, 1
 
@@ -51,13 +55,20 @@ FOLDS, HELD_OUT = 3, 1
 class Term(NamedTuple):
     text: str  # folded
     begins: bool  # whether it matches any word that begins with it
-    weight: float
+    weight: float | None  # None for a phrase whose terms are harmless
+
+
+def _fold_number(number: re.Match[str]) -> str:
+    """Digits next to a letter are folded; a number by itself stays."""
+    text, start, end = number.string, *number.span()
+    within = text[start - 1 : start].isalpha() or text[end : end + 1].isalpha()
+    return number[0].translate(_DIGITS) if within else number[0]
 
 
 def fold_text(text: str) -> str:
     if not text.isascii():
         text = unicodedata.normalize("NFKC", text)
-    return text.lower().translate(_FOLDING)
+    return _NUMBER.sub(_fold_number, text.lower().translate(_LETTERS))
 
 
 def _terms(text: str) -> set[str]:
@@ -126,7 +137,26 @@ def learn_lexicon(texts: DataFrame) -> list[Term]:
             same.update((start, n_texts) for start in starts)
             if term.begins:
                 beginnings.add(term.text)
-    return lexicon
+    return lexicon + _harmless_phrases(texts, lexicon) if lexicon else []
+
+
+def _harmless_phrases(texts: DataFrame, terms: list[Term]) -> list[Term]:
+    """Phrases of two words, one a term, that several clean texts use and no toxic one does."""
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(terms, ())
+        for batch in batches:
+            for text, label in zip(*(batch.column(x).to_pylist() for x in ("text", "label")), strict=True):
+                phrases = list(lexicon.phrases(fold_text(text or "")))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(phrases, pa.string()), pa.array([label] * len(phrases), pa.int64())],
+                    ["phrase", "label"],
+                )
+
+    used = texts.where("label IN (0, 1)").select("text", "label").mapInArrow(find, "phrase string, label long")
+    harmless = used.groupBy("phrase").agg(F.count("*").alias("n"), F.max("label").alias("toxic")).where(
+        (F.col("n") >= MIN_CLEAN) & (F.col("toxic") == 0))
+    return sorted(Term(row.phrase, False, None) for row in harmless.collect())
 
 
 class Lexicon:
@@ -143,8 +173,8 @@ class Lexicon:
             self.automaton.add_word(text, values)
         self.automaton.make_automaton()
 
-    def weight(self, text: str) -> float:
-        """Summed weight of the terms in a folded text, overlapping ones counted once."""
+    def _found(self, text: str) -> tuple[list, list]:
+        """Terms and harmless phrases in a folded text: start, end, weight."""
         found, harmless = [], []
         for last, values in self.automaton.iter(text):
             for size, begins, weight in values:
@@ -154,6 +184,23 @@ class Lexicon:
                 ):
                     continue
                 (harmless if weight is None else found).append((start, end, weight))
+        return found, harmless
+
+    def phrases(self, text: str) -> set[str]:
+        """Every term in a folded text with the word before it, and with the word after it."""
+        found, out = self._found(text)[0], set()
+        if found:
+            words = [m.span() for m in _WORD.finditer(text)]
+            starts = [start for start, _ in words]
+            for start, _, _ in found:
+                at = bisect_right(starts, start) - 1
+                pairs = zip(words[max(at - 1, 0) : at + 1], words[max(at, 1) : at + 2], strict=False)
+                out |= {text[a:d] for (a, b), (c, d) in pairs if text[b:c] == " "}
+        return out
+
+    def weight(self, text: str) -> float:
+        """Summed weight of the terms in a folded text, overlapping ones counted once."""
+        found, harmless = self._found(text)
         total = strongest = reached = 0
         for start, end, weight in sorted(found):
             if any(a <= start and end <= b for a, b, _ in harmless):
@@ -164,12 +211,10 @@ class Lexicon:
         return total + strongest
 
     def score(self, text: str | None) -> float:
-        """0 for a text without terms, towards 1 the more weight its length carries."""
+        """0 for a text without terms, towards 1 the more weight there is per word."""
         folded = fold_text(text or "")
-        weight = self.weight(folded)
-        if not weight:
-            return 0.0
-        return weight / (weight + 1 + math.log1p(len(_WORD.findall(folded)) / 100))
+        weight = 100 * self.weight(folded)
+        return weight / (weight + len(_WORD.findall(folded))) if weight else 0.0
 
 
 def score_toxicity(

@@ -97,11 +97,21 @@ def test_passages_are_cut(spark):
     texts = [prose + " " + passage.upper() + "! end", passage, prose, None, "", prose * 9 + " " + passage]
     out = decontamination.remove_passages(_rows(spark, texts), items).orderBy("doc_id").collect()
     assert [(r.doc_id, r.text) for r in out] == [
-        (0, prose + " ! end"), (2, prose), (3, None), (4, ""), (5, texts[5])]
+        (0, prose + " ! end"), (2, prose), (3, None), (4, ""), (5, prose * 9 + " ")]
     found = decontamination.find_passages(_rows(spark, texts), items).orderBy("doc_id").collect()
     assert [(r.n_hit, r.item_ids) for r in found[:4]] == [(20, ["1"]), (20, ["1"]), (0, []), (0, [])]
 
 
+def test_passages_are_cut_from_texts_of_any_length(spark):
+    passage = " ".join(f"q{k}" for k in range(40))
+    prose = " ".join(f"p{k}" for k in range(100_000))
+    items = spark.createDataFrame([(1, passage), (2, "p5 p6 p7")], "item_id long, text string")
+    texts = [f"{prose} {passage} {prose}", "p4 p5 p6 p7 " + "p9 " * 12]
+    out = decontamination.remove_passages(_rows(spark, texts), items).orderBy("doc_id").collect()
+    # A short item is cut only where it covers much of a text.
+    assert [r.text for r in out] == [f"{prose}  {prose}", "p4  " + "p9 " * 12]
+
+
 def test_main_text_of_a_page():
     page = """<html><head><title>T</title><script>var a="</p>,,,,";</script></head><body>
     <header>Site name</header><div class="cookie-notice"><p>We, use, cookies, all, day.</p></div>
@@ -159,6 +169,22 @@ def test_lexicon_finds_disguised_terms(spark):
     assert toxicity.learn_lexicon(spark.createDataFrame([], "text string, label int")) == []
 
 
+def test_score_follows_density_and_leaves_numbers_alone():
+    lexicon = toxicity.Lexicon([toxicity.Term(toxicity.fold_text("ass"), False, 3.0)])  # a made-up lexicon
+    assert lexicon.score("our flight 455 leaves at noon") == 0 < lexicon.score("4ss") == lexicon.score("a55")
+    for text in ("ass " + "word " * 300, "ass " + "word " * 30):
+        assert lexicon.score(text * 50) == pytest.approx(lexicon.score(text))
+
+
+def test_harmless_phrases_are_learned(spark):
+    rng = random.Random(9)  # the rude word is made up
+    draw = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(9))
+    rows = [(f"{draw()} you grobnik {draw()}", 1) for _ in range(60)]
+    rows += [(f"{draw()} {'fine Grobnik stew' if k < 5 else ''} {draw()}", 0) for k in range(3000)]
+    lexicon = toxicity.Lexicon(toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int")))
+    assert [lexicon.score(t) > 0.7 for t in ("you grobnik", "grobnik stew", "a grobnik")] == [True, False, True]
+
+
 def test_lexicon_keeps_forms_and_rare_terms(spark):
     rng = random.Random(8)  # the rude words are made up
     draw = lambda: " ".join(f"{rng.randrange(10**9)}" for _ in range(6))
