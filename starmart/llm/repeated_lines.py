@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.context import run_dir
+from starmart.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
 from starmart.sources.tables import read_table
 
 MIN_CHARS = 40
@@ -151,14 +152,19 @@ def drop_repeated_lines(
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
-    path = posixpath.join(run_dir(spark, "repeated_lines"), "suspects")
-    suspected_lines(rows, min_chars, filter_bits).write.parquet(path)
-    suspects = spark.read.parquet(path)
-    shared = (
+    folder = run_dir(spark, "repeated_lines")
+    suspected_lines(rows, min_chars, filter_bits).write.parquet(posixpath.join(folder, "suspects"))
+    suspects = spark.read.parquet(posixpath.join(folder, "suspects"))
+    (
         suspects.groupBy("key")
         .agg(F.count_distinct("id").alias("n_documents"), F.max("id").alias("keeper"))
         .where(F.col("n_documents") >= min_documents)
+        .write.parquet(posixpath.join(folder, "shared"))
     )
+    # Written first, so that a line of very many documents can be split over tasks in the join.
+    shared = spark.read.parquet(posixpath.join(folder, "shared"))
+    if has_at_most(shared, DEFAULT_BROADCAST_ROWS):
+        shared = F.broadcast(shared)
     drops = (
         suspects.join(shared, "key").where(F.col("id") < F.col("keeper"))
         .groupBy("id").agg(F.collect_set("key").alias("keys"))
