@@ -64,3 +64,13 @@ UNION ALL SELECT {cols} FROM lines WHERE {key} IS NULL
 
 UPSERT_ACCOUNT_MASTER_SQL = upsert_sql("accounts", ACCOUNTS, "customer_key")
 UPSERT_ADDRESS_MASTER_SQL = upsert_sql("account_addresses", ACCOUNT_ADDRESSES, "address_number")
+
+# The stage of all sales under the newest accounts and addresses.
+REFRESH_STAR_SCHEMA_SQL = f"""
+WITH newest_accounts AS ({UPSERT_ACCOUNT_MASTER_SQL}),
+newest_addresses AS ({UPSERT_ADDRESS_MASTER_SQL}),
+all_lines AS (
+  SELECT {_LINE_COLS} FROM invoice_lines
+  UNION ALL SELECT {_LINE_COLS} FROM ({parsed_sql(INVOICE_LINES)}) p)
+{stage_sql('all_lines', accounts='newest_accounts', addresses='newest_addresses')}
+"""

@@ -313,8 +313,9 @@ _STAGE_SELECT = ",\n  ".join(
     f"{_sql_clean(_SQL_ALIAS[src] + '.' + c, p)} AS {c}" for c, src, p in STAGE_SOURCE_COLUMNS
 )
 
-def stage_sql(lines_table: str = "invoice_lines", extra_line_columns=()) -> str:
-    """Reference SQL of the stage over ``lines_table``, carrying extra line columns."""
+def stage_sql(lines_table: str = "invoice_lines", extra_line_columns=(), accounts: str = "accounts",
+              addresses: str = "account_addresses") -> str:
+    """Reference SQL of the stage over the named tables, carrying extra line columns."""
     extra = "".join(f", l.{c}" for c in extra_line_columns)
     extra_out = "".join(f", {c}" for c in extra_line_columns)
     return f"""
@@ -330,11 +331,11 @@ SELECT * EXCLUDE ({', '.join(c for c in ("__x",) + tuple(extra_line_columns))}),
 FROM (
 SELECT
   {_STAGE_SELECT}, NULL AS __x{extra}
-FROM accounts a
+FROM {accounts} a
 JOIN {lines_table} l ON a.customer_key = l.customer_key
 LEFT JOIN divisions d ON a.division = d.division
 LEFT JOIN sales_regions r ON a.region_code = r.region_code
-LEFT JOIN account_addresses ad ON a.address_number = ad.address_number
+LEFT JOIN {addresses} ad ON a.address_number = ad.address_number
 ) s
 """
 

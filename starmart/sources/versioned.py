@@ -17,6 +17,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_DIR = re.compile(r"^v=(\d+)$")
+COMMITTED = "_SUCCESS"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -25,17 +26,31 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write has committed."""
+def _version_folders(spark: SparkSession, root: str) -> dict[int, bool]:
+    """Version numbers under ``root``, and whether each one's write has committed."""
     fs, hroot, jvm = _fs(spark, root)
-    if not fs.exists(hroot):
-        return []
-    found = []
-    for status in fs.listStatus(hroot):
+    found = {}
+    for status in fs.listStatus(hroot) if fs.exists(hroot) else ():
         m = _VERSION_DIR.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+        if m:
+            found[int(m.group(1))] = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMITTED))
+    return found
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers under ``root`` whose write has committed."""
+    return sorted(v for v, committed in _version_folders(spark, root).items() if committed)
+
+
+def newest_folder(spark: SparkSession, root: str) -> int:
+    """The highest version number under ``root``, committed or not; 0 if there is none."""
+    return max(_version_folders(spark, root), default=0)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless it exists."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.createNewFile(hpath)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
