@@ -45,6 +45,7 @@ from starmart.sources.versioned import (
     committed_versions,
     path_exists,
     read_version,
+    touch,
     write_version,
 )
 
@@ -296,12 +297,15 @@ def merge_fact_increment(spark: SparkSession, folder: str, root: str) -> DataFra
     target_root = posixpath.join(root, "fact")
     log_root = posixpath.join(root, "merged")
     lookups = _lookups(spark, folder)
-    if not path_exists(spark, posixpath.join(target_root, "batch=0")):
+    # The months of the first batch are moved into place one by one; the mark follows the last.
+    begun = posixpath.join(root, "fact_begun")
+    if not path_exists(spark, begun):
         base = fact_sales(build_stage_from(
             lookups["accounts"], read_table(spark, folder, "invoice_lines"),
             lookups["divisions"], lookups["sales_regions"], lookups["account_addresses"]))
         write_batch(with_order_month(base).hint("rebalance", "order_month"), target_root, 0,
                     "order_month")
+        touch(spark, begun)
     landed = read_landed(spark, folder)
     merged = read_batches(spark, log_root, "drop_id bigint")
     pending = first_deliveries_of(landed, "invoice_lines").join(

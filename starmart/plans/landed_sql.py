@@ -34,6 +34,12 @@ WHERE {cond}
 """
 
 
+SCAN_DELIMITED_LINES_SQL = " UNION ALL ".join(
+    f"SELECT drop_id, line_no, '{spec.name}' AS dataset, [{', '.join(spec.columns)}] AS fields "
+    f"FROM ({parsed_sql(spec, first_only=False)}) p"
+    for spec in (INVOICE_LINES, ACCOUNTS, ACCOUNT_ADDRESSES)
+)
+
 INCREMENTAL_STAGE_LOAD_SQL = (
     f"WITH first_lines AS ({parsed_sql(INVOICE_LINES)}) "
     f"SELECT {', '.join(STAGE_COLUMNS)}, drop_id FROM "

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.context import state_dir
+from starmart.context import run_dir, state_dir
 from starmart.plans import reports
 from starmart.plans.sales_model import (
     DIM_CUSTOMER_SQL,
@@ -34,7 +34,7 @@ from starmart.plans.sales_model import (
     stage_of,
 )
 from starmart.sources.catalog import raw_database, register_raw_tables, scan_catalog
-from starmart.sources.landing import land_raw_datasets, raw_root_of
+from starmart.sources.landing import land_raw_datasets, new_raw_root
 from starmart.sources.sinks import publish_tables, read_published_csv, write_csv
 from starmart.sources.tables import RAW_SOURCES, read_sales_tables
 
@@ -70,6 +70,26 @@ def check_reports(fact: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def one_report(checks: dict[str, DataFrame]) -> DataFrame:
+    """The five check reports as one table: report, group_value, value.
+
+    group_value is NULL for the two reports that count everything.
+    """
+    everything = F.lit(None).cast("string")
+    parts = {
+        "count_invoices": (everything, "invoice_count"),
+        "count_items": (everything, "item_count"),
+        "count_by_customer": (F.col("customer_key"), "row_count"),
+        "count_by_region": (F.col("region_code"), "row_count"),
+        "top_sales_reps": (F.col("sales_rep"), "sales_count"),
+    }
+    return reduce(DataFrame.unionByName, [
+        checks[name].select(F.lit(name).alias("report"), group.alias("group_value"),
+                            F.col(value).cast("bigint").alias("value"))
+        for name, (group, value) in parts.items()
+    ])
+
+
 def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
     """One row per output with its number of rows, as one lazy union."""
     parts = [
@@ -181,18 +201,18 @@ def run_dim_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_publish_from_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Land the raw tables as text, register them, and publish from the catalog;
-    one row per output with its row count.
+    the check reports over the published fact.
 
     Rows that delimited text cannot hold, with a separator or line break in a
     value, are rejected on landing and so are missing from the outputs.
     """
-    raw_root = raw_root_of(spark, folder)
+    raw_root = new_raw_root(spark, folder)
     land_raw_datasets(spark, folder, raw_root)
     db = raw_database(folder)
     register_raw_tables(spark, db, raw_root)
     outputs = publish_from_catalog(spark, db, state_dir(spark, "publish_from_catalog", folder),
-                                   state_dir(spark, "publish_from_catalog_work", folder))
-    return row_counts({name: outputs[name] for name in OUTPUTS})
+                                   run_dir(spark, "publish_from_catalog"))
+    return one_report(outputs)
 
 
 def run_export_csv(spark: SparkSession, folder: str) -> DataFrame:

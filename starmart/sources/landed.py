@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
 from starmart.sources.delimited import field_values, split_fields, strip_one_cr
-from starmart.sources.tables import SourceSpec
+from starmart.sources.tables import ACCOUNT_ADDRESSES, ACCOUNTS, INVOICE_LINES, SourceSpec
 
 LANDED_SCHEMA = (
     "drop_id bigint, dataset string, file_name string, landed_at timestamp_ntz, "
@@ -112,3 +112,19 @@ def parse_dataset(lines: DataFrame, spec: SourceSpec, exact_fields: bool = False
     if exact_fields:
         rows = rows.where(F.size(fields) == len(spec.columns))
     return rows.select(*keep, *field_values(fields, spec.columns))
+
+
+def scan_delimited_lines(landed: DataFrame) -> DataFrame:
+    """Every data line as drop_id, line_no, dataset and fields, its dataset's values in order.
+
+    Missing fields are NULL, extra ones are dropped, and redeliveries count like others.
+    """
+    fields = F.lit(None).cast("array<string>")
+    for spec in (INVOICE_LINES, ACCOUNTS, ACCOUNT_ADDRESSES):
+        values = F.array(*field_values(split_fields(F.col("content"), spec.sep), spec.columns))
+        fields = F.when(F.col("dataset") == spec.name, values).otherwise(fields)
+    return data_lines(landed).select("drop_id", "line_no", "dataset", fields.alias("fields")).where("fields IS NOT NULL")
+
+
+def run_scan_delimited_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return scan_delimited_lines(read_landed(spark, folder))

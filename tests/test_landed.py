@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from starmart.plans import increments, landed_sql, quarantine
+from starmart.sources import landed
 from starmart.streaming import landed_streams, landed_streams_sql
-from tests.conftest import assert_same_rows, duck, folder
+from tests.conftest import assert_same_rows, duck, folder, rows_of_spark
 
 CASES = [
+    (landed.run_scan_delimited_lines, landed_sql.SCAN_DELIMITED_LINES_SQL),
     (quarantine.run_quarantine_malformed_lines, quarantine.QUARANTINE_MALFORMED_LINES_SQL),
     (increments.run_incremental_stage_load, landed_sql.INCREMENTAL_STAGE_LOAD_SQL),
     (increments.run_merge_fact_increment, landed_sql.MERGE_FACT_INCREMENT_SQL),
@@ -68,3 +72,15 @@ def test_account_history_matches_sequential_replay(spark, sf):
     again = sorted((tuple(r) for r in increments.run_customer_history_scd2(spark, path).collect()),
                    key=repr)
     assert again == want
+
+
+def test_stopped_first_fact_write_is_completed(spark, tmp_path):
+    path, root = folder("sf0.001"), str(tmp_path)
+    whole = rows_of_spark(increments.merge_fact_increment(spark, path, root))
+    # As left by a stop while the months of the first batch were moved into place.
+    months = sorted((tmp_path / "fact" / "batch=0").iterdir())
+    for month in months[::2]:
+        shutil.rmtree(month)
+    for name in ("fact_begun", ".fact_begun.crc"):
+        (tmp_path / name).unlink(missing_ok=True)
+    assert rows_of_spark(increments.merge_fact_increment(spark, path, root)) == whole

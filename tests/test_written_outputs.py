@@ -7,7 +7,7 @@ import posixpath
 import pytest
 
 from starmart.context import state_dir
-from starmart.plans import audits, pipeline, quarantine, sales_model
+from starmart.plans import audits, catalog_masters, increments, pipeline, quarantine, reports, sales_model
 from starmart.sources import catalog, landing
 from starmart.sources.sinks import read_published_csv
 from starmart.sources.tables import RAW_SOURCES, read_table
@@ -83,3 +83,53 @@ def test_empty_stage_has_a_profile_of_every_column(spark):
     rows = audits.stage_column_profile(stage.limit(0)).collect()
     assert sorted(r.column_name for r in rows) == sorted(sales_model.STAGE_COLUMNS)
     assert {tuple(r)[2:] for r in rows} == {(0, 0, 0, 0)}
+
+
+def _writable(df, spec):
+    return df.where(~landing.unwritable(spec.columns, spec.sep)).replace("\\N", None)
+
+
+def test_publish_from_catalog_runs_again_and_between_inputs(spark):
+    """The reports hold the published fact, also after a run over another input."""
+    def expected(source):
+        tables = {s.name: _writable(read_table(spark, source, s.name), s) for s in RAW_SOURCES}
+        fact = sales_model.fact_sales(sales_model.build_stage(tables))
+        rows = [("count_invoices", None, reports.count_invoices(fact).first()[0]),
+                ("count_items", None, fact.count())]
+        for name, report in (("count_by_customer", reports.count_by_customer), ("count_by_region", reports.count_by_region),
+                             ("top_sales_reps", reports.top_sales_reps)):
+            rows += [(name, *tuple(r)[:2]) for r in report(fact).collect()]
+        return sorted(rows, key=repr)
+
+    first, other = folder("sf0.001"), folder("odd")
+    for source in (first, other, first):
+        got = pipeline.run_publish_from_catalog(spark, source)
+        assert got.columns == ["report", "group_value", "value"]
+        assert sorted(map(tuple, got.collect()), key=repr) == expected(source)
+
+
+def test_landing_again_shows_the_new_rows(spark, tmp_path):
+    spec = next(s for s in RAW_SOURCES if s.name == "divisions")
+    for same_folder in (True, False):
+        begun = []
+        for n in (1, 2, 3):
+            rows = spark.createDataFrame([(str(k), f"run {n}") for k in range(n)], spec.schema)
+            root = f"{tmp_path}/{'same' if same_folder else n}"
+            table = catalog_masters.land_and_register(spark, "landed_again", {spec: rows}, root)["divisions"]
+            assert rows_of_spark(catalog.scan_catalog(spark, "landed_again", "divisions")) == rows_of_spark(rows)
+            begun.append((table, rows))
+        if not same_folder:
+            for table, rows in begun:  # readers of earlier landings
+                assert rows_of_spark(table) == rows_of_spark(rows)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_catalog_masters_follow_what_landed(spark, sf):
+    source = folder(sf)
+    for _ in range(2):
+        got = catalog_masters.run_refresh_catalog_masters(spark, source)
+        masters = {"accounts": increments.run_upsert_account_master(spark, source),
+                   "account_addresses": increments.run_upsert_address_master(spark, source)}
+        for spec in catalog_masters.KEYS:
+            rows = got.where(got.dataset == spec.name).selectExpr(*[f"fields[{i}]" for i in range(len(spec.columns))])
+            assert rows_of_spark(rows) == rows_of_spark(_writable(masters[spec.name], spec))
