@@ -58,6 +58,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def rename_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files in ``folder`` that end in ``old`` the ending ``new``."""
+    fs, hfolder, jvm = _fs(spark, folder)
+    for status in fs.listStatus(hfolder):
+        name = status.getPath().getName()
+        if name.endswith(old):
+            fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(hfolder, name.removesuffix(old) + new))
+
+
 def current_version(spark: SparkSession, root: str) -> int | None:
     versions = committed_versions(spark, root)
     return versions[-1] if versions else None

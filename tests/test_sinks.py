@@ -14,7 +14,7 @@ from pyspark.sql import Row
 from starmart.plans import pipeline
 from starmart.sources.delimited import scan_delimited
 from starmart.sources.landing import ingest_raw, landing_counts
-from starmart.sources.sinks import write_csv
+from starmart.sources.sinks import CSV_WRITE_OPTIONS, write_csv
 from starmart.sources.tables import SourceSpec
 from tests.conftest import folder
 
@@ -128,3 +128,14 @@ def test_publish_from_registered_text_tables(spark):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
     assert from_catalog["count_items"].first()[0] == from_parquet["fact_sales"].agg(
         F.count(F.lit(1))).first()[0]
+
+
+def test_single_file_equals_what_one_csv_writer_writes(spark, tmp_path):
+    odd = [("a", None, ""), (" x ", "a;b", 'say "hi"'), ("#c", "back\\slash", "line\nbreak"), ("é", "\\N", "cr\rx"),
+           ('"', ";", "\\"), ("tab\t", " ", "null"), ("\x01", "a\;", "'"), (None, None, None), ("\n", "", "\r\n")]
+    frame = spark.createDataFrame(odd, "p string, `q;r` string, `s.t` string")
+    for number, df in enumerate((frame, frame.limit(0), frame.select("p"), frame.selectExpr("1.50 AS n", "p"))):
+        write_csv(df, f"{tmp_path}/{number}/lines")
+        df.repartition(1).write.options(sep=";", **CSV_WRITE_OPTIONS).csv(f"{tmp_path}/{number}/writer")
+        lines, writer = ([*(tmp_path / str(number) / x).glob("part-*.csv")] for x in ("lines", "writer"))
+        assert len(lines) == 1 and lines[0].read_bytes() == writer[0].read_bytes()
