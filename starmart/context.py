@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 _FALLBACK_SUBDIR = "_starmart_checkpoints"
 # Bumped whenever the layout or meaning of kept state changes, so a newer
 # library never resumes from state an older one wrote.
-STATE_FORMAT = "v2"
+STATE_FORMAT = "v3"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -5,8 +5,9 @@ ignored), keeps a record of the deliveries it has applied next to its
 target, and can be stopped at any point and run again: the rerun neither
 loses nor repeats a delivery.
 
-* Master tables (accounts, addresses, account history) are rewritten as a
-  new committed version that also lists the applied deliveries.
+* Account and address masters are kept in buckets by key, of which an update
+  rewrites those it touches; the account history is rewritten as a new
+  committed version.  Both list the applied deliveries with each version.
 * Append-only targets (stage rows, fact rows) are partitioned by batch and
   written with dynamic partition overwrite: replaying a batch replaces its
   own partition, so nothing is appended twice.
@@ -27,6 +28,7 @@ from pyspark.sql import types as T
 
 from starmart.context import checkpoint_root, state_dir
 from starmart.plans.sales_model import FACT_COLUMNS, STAGE_COLUMNS, build_stage_from, fact_sales
+from starmart.sources.bucketed import BucketedTable
 from starmart.sources.landed import (
     deliveries,
     first_delivery_ids,
@@ -79,7 +81,7 @@ def upsert_by_key(base: DataFrame, lines: DataFrame, spec: SourceSpec, key: str)
 
 
 class MasterTable:
-    """A master table under ``root`` with the deliveries applied to it."""
+    """A table under ``root`` rewritten as a whole, with the deliveries applied to it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -107,17 +109,23 @@ class MasterTable:
 
 def upsert_master(spark: SparkSession, root: str, initial: DataFrame, landed: DataFrame,
                   spec: SourceSpec, key: str) -> DataFrame:
-    """Apply every first delivery of ``spec`` not yet applied; return the master."""
-    table = MasterTable(spark, root)
-    version, rows, applied = table.current(initial)
-    pending = first_deliveries_of(landed, spec.name).join(applied, "drop_id", "left_anti")
-    pending_ids = pending.select("drop_id")
+    """Apply every first delivery of ``spec`` not yet applied; return the master.
+
+    The first run spreads ``initial`` over buckets by key; later ones read and rewrite
+    only the buckets that new lines have keys in.
+    """
+    table = BucketedTable(spark, root, spec.schema, key)
+    begun = table.version is not None
+    applied = table.notes if begun else spark.createDataFrame([], "drop_id bigint")
+    pending_ids = first_deliveries_of(landed, spec.name).select("drop_id").join(applied, "drop_id", "left_anti")
     if pending_ids.limit(1).count() == 0:
-        return rows
+        return table.rows() if begun else initial
     lines = parse_dataset(lines_of(landed, pending_ids), spec,
                           exact_fields=True)
-    updated = upsert_by_key(rows, lines, spec, key)
-    return table.commit(version + 1, updated, applied.unionByName(pending_ids).distinct())
+    touched = table.touched(lines) if begun else set()
+    updated = upsert_by_key(table.rows(touched) if begun else initial, lines, spec, key)
+    table.replace(updated, touched, applied.unionByName(pending_ids).distinct())
+    return table.rows()
 
 
 def run_upsert_account_master(spark: SparkSession, folder: str) -> DataFrame:

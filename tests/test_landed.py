@@ -8,6 +8,7 @@ import pytest
 
 from starmart.plans import increments, landed_sql, quarantine
 from starmart.sources import landed
+from starmart.sources.tables import ACCOUNT_ADDRESSES
 from starmart.streaming import landed_streams, landed_streams_sql
 from tests.conftest import assert_same_rows, duck, folder, rows_of_spark
 
@@ -84,3 +85,34 @@ def test_stopped_first_fact_write_is_completed(spark, tmp_path):
     for name in ("fact_begun", ".fact_begun.crc"):
         (tmp_path / name).unlink(missing_ok=True)
     assert rows_of_spark(increments.merge_fact_increment(spark, path, root)) == whole
+
+
+def _delivery(spark, number, lines):
+    """A made-up delivery of addresses."""
+    landed_at = f"2020-01-{number:02} 08:00:00"
+    rows = [(number, "account_addresses", f"file {number}", k, line) for k, line in enumerate(["header", *lines], 1)]
+    return spark.createDataFrame(rows, "drop_id bigint, dataset string, file_name string, line_no bigint, line string"
+                                 ).selectExpr("*", f"TIMESTAMP_NTZ'{landed_at}' AS landed_at")
+
+
+def test_update_rewrites_only_its_bucket_and_recovers(spark, tmp_path):
+    def master(landed):
+        got = increments.upsert_master(spark, str(tmp_path), initial, landed, ACCOUNT_ADDRESSES, "address_number")
+        return {r.address_number: r.city for r in got.collect()}
+
+    def line(key, city):
+        return f"{key},{city}" + "," * 7
+
+    initial = spark.createDataFrame([(str(k), "old", *[None] * 7) for k in range(500)], ACCOUNT_ADDRESSES.schema)
+    want = {str(k): "old" for k in range(500)}
+    assert master(_delivery(spark, 1, [])) == want
+    landed = _delivery(spark, 2, [line(7, "a"), line(900, "b")])
+    want |= {"7": "a", "900": "b"}
+    assert master(landed) == want
+    landed = landed.unionByName(_delivery(spark, 3, [line(7, "c")]))
+    # A stopped run leaves rows without a manifest; they are never read.
+    (tmp_path / "buckets" / "v=2" / "bucket=1").mkdir(parents=True)
+    want |= {"7": "c"}
+    assert master(landed) == master(landed) == want
+    assert len(list((tmp_path / "buckets" / "v=3").glob("bucket=*"))) == 1
+    assert not (tmp_path / "buckets" / "v=4").exists()

@@ -132,7 +132,7 @@ def test_publish_from_registered_text_tables(spark):
 
 def test_single_file_equals_what_one_csv_writer_writes(spark, tmp_path):
     odd = [("a", None, ""), (" x ", "a;b", 'say "hi"'), ("#c", "back\\slash", "line\nbreak"), ("é", "\\N", "cr\rx"),
-           ('"', ";", "\\"), ("tab\t", " ", "null"), ("\x01", "a\;", "'"), (None, None, None), ("\n", "", "\r\n")]
+           ('"', ";", "\\"), ("tab\t", " ", "null"), ("\x01", "a\\;", "'"), (None, None, None), ("\n", "", "\r\n")]
     frame = spark.createDataFrame(odd, "p string, `q;r` string, `s.t` string")
     for number, df in enumerate((frame, frame.limit(0), frame.select("p"), frame.selectExpr("1.50 AS n", "p"))):
         write_csv(df, f"{tmp_path}/{number}/lines")
