@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.context import checkpoint_root
+from starmart.llm.columns import set_aside
 from starmart.llm.labels import is_held_out, known_labels
 from starmart.sources.tables import read_table
 
@@ -97,11 +98,12 @@ def fit(cells: np.ndarray, trusted: np.ndarray, every: np.ndarray, share: float)
 def score_quality(texts: DataFrame) -> DataFrame:
     """Texts with a column label (1 trusted) scored from 0 to 1; text and label are dropped.
 
-    All other columns stay.  Empty texts are scored like any other.  Without any
+    All other columns stay; one named score is replaced.  Empty texts are scored like any other.  Without any
     trusted text every score is 0.5.
     """
     checkpoint_root(texts.sparkSession)
-    kept = texts.select(*[c for c in texts.columns if c != "text"], "text")
+    others, named_again = set_aside(texts, "text", "label", "score")
+    kept = texts.select(*others, "label", "text")
     schema = kept.drop("text").withColumn("cell", F.lit(0).cast("long")).schema
     rows = kept.mapInArrow(_levels, schema).checkpoint()
     counts = rows.groupBy("cell").agg(
@@ -109,13 +111,13 @@ def score_quality(texts: DataFrame) -> DataFrame:
     ).toPandas()
     trusted, every = (counts[c].to_numpy(float) for c in ("trusted", "every"))
     if not trusted.sum():
-        return rows.drop("cell", "label").withColumn("score", F.lit(0.5))
+        return rows.select(*named_again, F.lit(0.5).alias("score"))
     weights = fit(counts["cell"].to_numpy(), trusted, every, estimate_share(trusted, every))
     total = F.lit(0.0)
     for k, row in enumerate(weights.tolist()):
         level = F.floor(F.col("cell") / LEVELS**k) % LEVELS
         total += F.get(F.array(*map(F.lit, row)), level.cast("int"))
-    return rows.withColumn("score", 1 / (1 + F.exp(-total))).drop("cell", "label")
+    return rows.select(*named_again, (1 / (1 + F.exp(-total))).alias("score"))
 
 
 def run_quality_model(spark: SparkSession, folder: str) -> DataFrame:

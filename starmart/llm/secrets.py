@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.context import checkpoint_root
 from starmart.llm import spans as S
+from starmart.llm.columns import set_aside
 from starmart.sources.tables import read_table
 
 _VALUE = r"""["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]++)"""
@@ -108,7 +109,7 @@ def find_secrets(documents: DataFrame, text_column: str = "text") -> DataFrame:
         S.of_kind("secret", S.matches(text, SECRET, linkable)),
         S.of_kind("endpoint", S.matches(text, ENDPOINT, named)),
     )
-    others = [c for c in documents.columns if c not in (text_column, "spans", "text_key")]
+    others, named_again = set_aside(documents, text_column, "spans", "text_key")
     found = (
         documents.select(*others, S.text_key(text_column).alias("text_key"), strong.alias("strong"), weak.alias("weak"))
         .checkpoint()
@@ -122,7 +123,7 @@ def find_secrets(documents: DataFrame, text_column: str = "text") -> DataFrame:
     )
     spans = F.concat("strong", F.coalesce("linked", F.slice("strong", 1, 0)))
     return found.join(_linked(parts), "text_key", "left").select(
-        *others, S.in_order(spans, KINDS).alias("spans")
+        *named_again, S.in_order(spans, KINDS).alias("spans")
     )
 
 

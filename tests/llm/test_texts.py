@@ -203,8 +203,11 @@ def test_quality_model_without_negatives(spark):
     bad = lambda: " ".join(f"W{rng.randrange(900)}!!" for _ in range(80))
     rows = [(k, bad() if k % 4 == 0 else good(), 1 if k % 4 and k < 150 else None) for k in range(600)]
     scored = quality_model.score_quality(
-        spark.createDataFrame([*rows, (-1, None, None)], "doc_id long, text string, label int")).collect()
-    assert all((r.score >= 0.7) == (r.doc_id % 4 != 0) for r in scored if r.doc_id >= 0)
+        spark.createDataFrame([*rows, (-1, None, None)], "doc_id long, text string, label int")
+        .selectExpr("*", "'a' AS cell", "'b' AS every", "'c' AS score"))
+    assert scored.columns == ["doc_id", "cell", "every", "score"]
+    scored = scored.collect()
+    assert {r.cell for r in scored} == {"a"} and all((r.score >= 0.7) == (r.doc_id % 4 != 0) for r in scored if r.doc_id >= 0)
     assert len(scored) == 601
 
 
