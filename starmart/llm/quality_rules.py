@@ -1,7 +1,7 @@
 """Rule-based cleaning that judges lines first and documents afterwards.
 
 Each line is checked for punctuation that prose would not have, for the look of a
-navigation bar and for boilerplate phrases; failing lines are removed.  A document
+navigation bar or menu and for boilerplate phrases; failing lines are removed.  A document
 that loses too much of its text that way is rejected, as is one that is very short
 or mostly repeats itself.  All of it is DataFrame functions.
 """
@@ -20,10 +20,15 @@ MIN_WORDS = 50
 MAX_REPEATED = 0.5  # share of words in three-word windows that occur again
 MIN_KEPT = 0.5  # share of a document's characters that its good lines must hold
 
-# Symbols or shouted words, each at least a fifth as many as the line's words.
+# Symbols and exclamation marks that a line may have for each of its words.
 MAX_ODD = 0.2
 # Separators between links, of which a line of prose has fewer than three.
 SEPARATORS = "|»›·•"
+# A menu is a run of lines this short that do not end like a sentence or part of one.
+MENU_LINES, MENU_WORDS, MENU_CHARS = 5, 3, 40
+SENTENCE_ENDS = tuple(".!?…:;,\"”’')")
+# In a text with 1 for each such line and 0 for others, every 1 in a long enough run.
+_IN_MENU = "|".join(f"(?<=1{{{k}}})1(?=1{{{MENU_LINES - 1 - k}}})" for k in range(MENU_LINES))
 BOILERPLATE = (
     "all rights reserved", "cookie policy", "we use cookies", "privacy policy", "terms of use",
     "terms of service", "enable javascript", "click here", "sign up for", "subscribe to our",
@@ -60,6 +65,17 @@ def good_line(line: Column) -> Column:
     )
 
 
+def _menu_lines(lines: Column) -> Column:
+    """For each line '-' if it belongs to a menu, else another character."""
+    def bare(line: Column) -> Column:
+        text = F.btrim(line, F.lit(_SPACE))
+        return (F.char_length(text) <= MENU_CHARS) & (_count(text, " ") < MENU_WORDS) & ~F.right(
+            text, F.lit(1)).isin(*SENTENCE_ENDS)
+
+    flags = F.array_join(F.transform(lines, lambda line: F.when(bare(line), "1").otherwise("0")), "")
+    return F.when(F.contains(flags, F.lit("1" * MENU_LINES)), F.split(F.regexp_replace(flags, _IN_MENU, "-"), ""))
+
+
 def _covered(starts: Column) -> Column:
     """How many words three-word windows cover that begin at ``starts``, in order."""
     return F.aggregate(
@@ -92,8 +108,10 @@ def judge(documents: DataFrame, text_column: str = "text") -> DataFrame:
         (F.char_length(text) - _count(text, _SPACE)).cast("long").alias("word_chars"),
         F.when(odd == 0, 0).otherwise(_count(text, SYMBOLS)).cast("long").alias("n_symbols"),
         # Only lines of texts with a sign of trouble are looked at one by one.
-        ((odd > 0) | _has_boilerplate(text)).alias("_doubtful"),
+        ((odd > 0) | _has_boilerplate(text)).alias("_doubtful"), _menu_lines(lines).alias("_menu"),
     )
+    in_prose = F.when(F.col("_menu").isNull(), F.col("_lines")).otherwise(
+        F.filter("_lines", lambda line, k: F.get("_menu", k) != "-"))
     windows = F.transform(
         F.slice("_hashes", 1, F.greatest(F.size("_hashes") - 2, F.lit(0))),
         lambda h, k: F.xxhash64(h, F.get("_hashes", k + 1), F.get("_hashes", k + 2)),
@@ -101,7 +119,7 @@ def judge(documents: DataFrame, text_column: str = "text") -> DataFrame:
     rows = rows.select(
         *others, "_lines", "word_chars", "n_symbols", windows.alias("_windows"),
         F.size("_hashes").cast("long").alias("n_words"),
-        F.when(F.col("_doubtful"), F.filter("_lines", good_line)).otherwise(F.col("_lines"))
+        F.when(F.col("_doubtful"), F.filter(in_prose, good_line)).otherwise(in_prose)
         .alias("_good"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
     )
