@@ -10,11 +10,13 @@ import os
 import tempfile
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from starmart.plans import pipeline
 from starmart.sources.delimited import scan_delimited
 from starmart.sources.landing import ingest_raw, landing_counts
-from starmart.sources.sinks import CSV_WRITE_OPTIONS, write_csv
+from starmart.sources.one_file import write_one_file
+from starmart.sources.sinks import CSV_WRITE_OPTIONS, count_published_rows, read_published_csv, write_csv
 from starmart.sources.tables import SourceSpec
 from tests.conftest import folder
 
@@ -139,3 +141,29 @@ def test_single_file_equals_what_one_csv_writer_writes(spark, tmp_path):
         df.repartition(1).write.options(sep=";", **CSV_WRITE_OPTIONS).csv(f"{tmp_path}/{number}/writer")
         lines, writer = ([*(tmp_path / str(number) / x).glob("part-*.csv")] for x in ("lines", "writer"))
         assert len(lines) == 1 and lines[0].read_bytes() == writer[0].read_bytes()
+
+
+def test_one_file_is_copied_in_pieces_by_many_tasks(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "pieces")
+    lines = spark.range(0, 5000, 1, 7).select(F.format_string("línea %d", "id").alias("value"))
+    for _ in range(2):
+        write_one_file(lines, "cabeça", folder, ".csv", piece_bytes=1000)
+        (name,) = [f for f in os.listdir(folder) if not f.startswith((".", "_"))]
+        with open(os.path.join(folder, name), encoding="utf-8", newline="") as f:
+            header, *rest, last = f.read().split("\n")
+        assert header == "cabeça" and last == "" and sorted(rest) == sorted(f"línea {k}" for k in range(5000))
+
+
+def test_rows_with_line_breaks_are_counted_over_blocks(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "counted")
+    values = ["a", None, "", "x\ny", "\n\n;\n", 'q"\n"', "back\\", "\\\n\\", '";"\n', "b\\;c", "#", "\r"]
+    rows = [(values[k % 12], values[k // 12 % 12]) for k in range(1440)]
+    write_csv(spark.createDataFrame(rows, "v string, w string"), path)
+    assert read_published_csv(spark, path, ("v", "w")).count() == 1440
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        counted = count_published_rows(spark, path)
+        assert spark.read.text(path, lineSep="\n").rdd.getNumPartitions() > 5
+        assert counted.first().row_count == 1440
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
