@@ -17,6 +17,7 @@ from starmart.functions.cleaning import NOT_PROVIDED
 from starmart.functions.dates import parse_dmy
 from starmart.functions.hashing import content_key
 from starmart.functions.parsing import DIGITS_PATTERN, INTEGER_PATTERN, POINT_AMOUNT_PATTERN
+from starmart.operators.repeats import single_and_others
 from starmart.plans.pipeline import materialize
 from starmart.plans.sales_model import (
     DERIVED_COLUMNS,
@@ -148,8 +149,9 @@ def validate_invoice_lines(invoice_lines: DataFrame) -> tuple[DataFrame, DataFra
 
 def exact_duplicate_invoice_lines(invoice_lines: DataFrame) -> DataFrame:
     """Groups of identical raw lines (NULL equal to NULL) with more than one copy."""
+    _, others = single_and_others(invoice_lines.select(*INVOICE_LINE_COLUMNS))
     return (
-        invoice_lines.groupBy(*INVOICE_LINE_COLUMNS)
+        others.groupBy(*INVOICE_LINE_COLUMNS)
         .agg(_count().alias("copies"))
         .where(F.col("copies") > 1)
     )
