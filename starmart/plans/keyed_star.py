@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.context import state_dir
 from starmart.functions.hashing import content_key
+from starmart.operators.repeats import distinct_rows
 from starmart.plans.sales_model import (
     DIM_CUSTOMER_COLUMNS,
     DIM_LOCATION_COLUMNS,
@@ -31,10 +32,10 @@ def keyed_star_schema(stage: DataFrame) -> dict[str, DataFrame]:
 
     The keys come from the stage row itself, so no join is needed to find them.
     """
-    keyed = stage.withColumns({key: content_key(columns) for key, columns in DIMENSIONS.values()})
-    keys = [key for key, _ in DIMENSIONS.values()]
-    dimensions = {name: keyed.select(key, *columns).distinct() for name, (key, columns) in DIMENSIONS.items()}
-    return {"fact_sales": keyed.select(*FACT_COLUMNS, *keys).distinct(), **dimensions}
+    keys = [content_key(columns).alias(key) for key, columns in DIMENSIONS.values()]
+    dimensions = {name: stage.select(*columns).distinct().select(content_key(columns).alias(key), *columns)
+                  for name, (key, columns) in DIMENSIONS.items()}
+    return {"fact_sales": distinct_rows(stage.select(*FACT_COLUMNS, *keys)), **dimensions}
 
 
 def broken_references(tables: dict[str, DataFrame]) -> DataFrame:

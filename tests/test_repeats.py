@@ -6,6 +6,8 @@ from collections import Counter
 
 from starmart.operators.repeats import distinct_rows, single_and_others
 from starmart.plans.audits import exact_duplicate_invoice_lines
+from starmart.plans.keyed_star import keyed_star_schema
+from starmart.plans.sales_model import STAGE_COLUMNS
 from starmart.sources.tables import INVOICE_LINES
 
 
@@ -29,3 +31,10 @@ def test_single_invoice_lines_are_not_grouped_as_a_whole(spark):
     found = exact_duplicate_invoice_lines(spark.createDataFrame(rows, INVOICE_LINES.schema))
     assert Counter(tuple(r) for r in found.collect()) == Counter([("7",) * width + (3,), (None,) * width + (2,)])
     assert "LeftSemi" in _plan(found)
+
+
+def test_single_rows_of_the_keyed_fact_are_not_grouped_as_a_whole(spark):
+    rows = [(f"{k}",) * len(STAGE_COLUMNS) for k in (1, 2, 2, 3)]
+    fact = keyed_star_schema(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in STAGE_COLUMNS)))["fact_sales"]
+    assert sorted(r.order_number for r in fact.collect()) == ["1", "2", "3"]
+    assert "LeftAnti" in _plan(fact)
