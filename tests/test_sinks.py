@@ -13,6 +13,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from starmart.plans import pipeline
+from starmart.sources import one_file, sinks
 from starmart.sources.delimited import scan_delimited
 from starmart.sources.landing import ingest_raw, landing_counts
 from starmart.sources.one_file import write_one_file
@@ -154,6 +155,34 @@ def test_one_file_is_copied_in_pieces_by_many_tasks(spark, scratch_dir):
         assert header == "cabeça" and last == "" and sorted(rest) == sorted(f"línea {k}" for k in range(5000))
 
 
+def test_store_that_joins_files_gets_one_file_from_many_tasks(spark, scratch_dir, monkeypatch):
+    """Hadoop's raw local file system joins files as HDFS does; here it counts as not mounted."""
+    for module in (one_file, sinks):
+        monkeypatch.setattr(module, "is_mounted", lambda spark, path: False)
+    path, sc = os.path.join(scratch_dir, "joined"), spark.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    conf.set("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+    conf.set("fs.file.impl.disable.cache", "true")
+    table = spark.range(0, 5000, 1, 7).select("id", F.format_string("línea;%d", "id").alias("v"))
+    try:
+        for number, df in enumerate((table, table.where("id % 1000 = 1"), table.limit(0))):
+            sc.setJobGroup(f"joined-{number}", "export")
+            write_csv(df, path)
+            if number == 0:  # seven tasks write the lines, and none are shuffled
+                tracker = sc.statusTracker()
+                stages = [tracker.getJobInfo(j).stageIds for j in tracker.getJobIdsForGroup("joined-0")]
+                tasks = [[tracker.getStageInfo(s).numTasks for s in job] for job in stages]
+                assert [7] in tasks and all(len(job) == 1 for job in tasks)
+            assert {f for f in os.listdir(path) if not f.startswith((".", "part-"))} == {"_SUCCESS"}
+            header, *rest, last = _lines(path)
+            assert header == "id;v" and last == ""
+            assert rest == [f'{r.id};"{r.v}"' for r in df.orderBy("id").collect()]
+    finally:
+        conf.unset("fs.file.impl")
+        conf.unset("fs.file.impl.disable.cache")
+        sc.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_rows_with_line_breaks_are_counted_over_blocks(spark, scratch_dir):
     path = os.path.join(scratch_dir, "counted")
     values = ["a", None, "", "x\ny", "\n\n;\n", 'q"\n"', "back\\", "\\\n\\", '";"\n', "b\\;c", "#", "\r"]
