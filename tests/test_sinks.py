@@ -155,6 +155,22 @@ def test_one_file_is_copied_in_pieces_by_many_tasks(spark, scratch_dir):
         assert header == "cabeça" and last == "" and sorted(rest) == sorted(f"línea {k}" for k in range(5000))
 
 
+def test_publishing_to_a_mounted_folder_shuffles_no_lines(spark, scratch_dir):
+    """No task receives all lines of a table: those that hold them write them to the one file."""
+    table, sc = spark.range(0, 5000, 1, 7).select("id", F.format_string("línea;%d", "id").alias("v")), spark.sparkContext
+    exports = (lambda: pipeline.publish_table(table, scratch_dir, "mounted_export"),
+               lambda: sinks.publish_tables({"a": table, "b": table.limit(0)}, os.path.join(scratch_dir, "mounted")))
+    try:
+        for number, export in enumerate(exports):
+            sc.setJobGroup(f"mounted-{number}", "export")
+            export()
+            tracker = sc.statusTracker()
+            stages = [tracker.getJobInfo(j).stageIds for j in tracker.getJobIdsForGroup(f"mounted-{number}")]
+            assert stages and all(len(job) == 1 for job in stages)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_store_that_joins_files_gets_one_file_from_many_tasks(spark, scratch_dir, monkeypatch):
     """Hadoop's raw local file system joins files as HDFS does; here it counts as not mounted."""
     for module in (one_file, sinks):
